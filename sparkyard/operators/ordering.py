@@ -60,6 +60,48 @@ def bucketed_running_sum(df: DataFrame, order: list[Column], bucket: Column, val
                          (F.col("_o._offset") + F.col("_within")).alias(name))
 
 
+def bucketed_running_sums(df: DataFrame, order: list[Column], bucket: Column,
+                          values: dict[str, Column], partition_by: list[str] | None = None,
+                          inclusive: bool = True) -> DataFrame:
+    """Several running sums at once (see :func:`bucketed_running_sum`). With
+    ``inclusive=False`` each sum covers only the rows strictly before."""
+    keys = list(partition_by or [])
+    data = df.withColumn("_bucket", bucket)
+    for name, v in values.items():
+        data = data.withColumn("_v_" + name, v)
+    sums = data.groupBy(*keys, "_bucket").agg(*[F.sum("_v_" + n).alias("_s_" + n) for n in values])
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*keys, "_bucket", *[F.coalesce(F.sum("_s_" + n).over(earlier), F.lit(0))
+                                              .alias("_o_" + n) for n in values])
+    end = Window.currentRow if inclusive else -1
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    for n in values:
+        data = data.withColumn("_w_" + n, F.coalesce(F.sum("_v_" + n).over(within), F.lit(0)))
+    o = offsets.alias("_o")
+    joined = data.join(o, _null_safe_on(data, o, keys + ["_bucket"]))
+    return joined.select(*[data[c] for c in df.columns],
+                         *[(F.col("_o._o_" + n) + F.col("_w_" + n)).alias(n) for n in values])
+
+
+def bucketed_running_max(df: DataFrame, order: list[Column], bucket: Column, value: Column,
+                         name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Add ``name``: the largest ``value`` (any orderable type, nulls
+    skipped) among rows up to and including each row in ``order`` (per key).
+    Buckets as in :func:`bucketed_row_number`."""
+    keys = list(partition_by or [])
+    data = df.withColumn("_bucket", bucket).withColumn("_val", value)
+    maxes = data.groupBy(*keys, "_bucket").agg(F.max("_val").alias("_m"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = maxes.select(*keys, "_bucket", F.max("_m").over(earlier).alias("_before"))
+    within = (Window.partitionBy(*keys, "_bucket").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ran = data.withColumn("_within", F.max("_val").over(within))
+    o = offsets.alias("_o")
+    joined = ran.join(o, _null_safe_on(ran, o, keys + ["_bucket"]))
+    return joined.select(*[ran[c] for c in df.columns],
+                         F.greatest(F.col("_o._before"), F.col("_within")).alias(name))
+
+
 def prior_max(df: DataFrame, order_col: str, value_col: str, bucket_width: int,
               name: str = "prior_max") -> DataFrame:
     """Add ``name``: the largest ``value_col`` among rows whose ``order_col``

@@ -33,6 +33,11 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
     return df.dropna()
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Remove exact duplicate rows (nulls equal nulls)."""
+    return df.distinct()
+
+
 def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
