@@ -13,10 +13,14 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from sparkyard.session import ship_package
+
 
 def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Apply ``fn`` to every Arrow batch of every partition; each call may
     return any number of rows."""
+    ship_package(df.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = fn(pdf)
@@ -27,6 +31,7 @@ def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], sch
 
 def reduce_groups(df: DataFrame, keys: list[str], fn: Callable, schema: str) -> DataFrame:
     """Hand each key's rows to ``fn(key, pdf)``, which returns any rows."""
+    ship_package(df.sparkSession)
     return df.groupBy(*keys).applyInPandas(fn, schema)
 
 

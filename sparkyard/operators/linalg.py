@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkyard.session import checkpoint_root
+
 
 def matvec(m: DataFrame, v: DataFrame) -> DataFrame:
     """``y_i = Σ_j m_ij·v_j`` over the ``j`` present in both; one row per
@@ -49,6 +51,7 @@ def stationary_distribution(spark: SparkSession, edges: DataFrame, nodes: DataFr
     with a reliable checkpoint every ``checkpoint_every`` steps, where the L1
     change decides convergence.
     """
+    checkpoint_root(spark)
     out_w = edges.groupBy("i").agg(F.sum("w").alias("out"))
     trans = (edges.join(out_w, "i")
              .select("i", "j", (F.col("w") / F.col("out")).alias("p"))).checkpoint(eager=True)

@@ -16,6 +16,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkyard.session import checkpoint_root
+
 from sparkyard.functions.geo import haversine_km
 
 
@@ -57,6 +59,7 @@ def farthest_pair(spark: SparkSession, points: DataFrame, pair_budget: int = 2_0
     """The pair ``id_a < id_b`` of points ``(id, name, lat, lon)`` with the
     largest haversine distance; ties to the smallest (id_a, id_b), then names.
     Rows with equal ids never pair. Fewer than two ids gives no row."""
+    checkpoint_root(spark)
     locs = fold_locations(points.select("id", "name", "lat", "lon")).checkpoint(eager=True)
     box = locs.agg(F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon"), F.count(F.lit(1))).first()
     if box is None or box[4] == 0:

@@ -587,3 +587,12 @@ def predict_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
     pred = F.when((F.col("n") >= 2) & (F.col("sxx") != 0),
                   (F.col("x_km") * F.col("sxy") / F.col("sxx")).cast("int")).otherwise(F.lit(-1))
     return starts.select("ride_id", "cell", "sector", pred.alias("prediction"))
+
+
+def trip_events_in_order(raw_trips: DataFrame) -> DataFrame:
+    """START and END events of raw completed trips, numbered from 1 by
+    event time, ride id, START before END (minute buckets in parallel)."""
+    events = src.trips_to_events(raw_trips)
+    order = [F.asc("event_time"), F.asc("ride_id"), F.desc("is_start")]
+    out = bucketed_row_number(events, order, _minute(F.col("event_time")), "seq")
+    return out.select("seq", "ride_id", "is_start", "event_time", "start_time", "end_time", "taxi_id", "driver_id")

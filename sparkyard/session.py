@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,9 +50,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs write sinks and cut lineage "
-            "under that shared folder, so set it when creating the session")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs write sinks and cut lineage "
+                "under that shared folder, so set it when creating the session")
+        # In local mode the driver's disk is the only disk, so a fresh local
+        # folder is shared by every task.
+        root = tempfile.mkdtemp(prefix="sparkyard-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -60,3 +66,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/sparkyard/{purpose}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (needed by the pandas
+    user-function operators): zip it once into the shared folder and add it
+    to the session's Python files."""
+    import os
+    import shutil
+
+    key = "spark.sparkyard.shippedPackage"
+    if spark.conf.get(key, "") == "true":
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = shared_dir(spark, "python_package")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "sparkyard"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(key, "true")
