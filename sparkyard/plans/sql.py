@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 
-SQL_MODULES = ["bikeshare_sql", "languages_sql", "taxi_sql", "cars_sql", "documents_sql", "trades_sql"]
+SQL_MODULES = ["bikeshare_sql", "languages_sql", "taxi_sql", "cars_sql", "documents_sql"]
 
 
 def reference_sql_all() -> dict[str, str]:
