@@ -67,7 +67,8 @@ FROM tagged WHERE wm IS NULL OR ts >= wm - INTERVAL 30 SECOND"""
 CAR_EVENTS_PER_SECOND_SQL = _with(CAR_CTES) + """
 SELECT date_trunc('second', ts) AS window_start, car_id, count(*) AS events FROM car_events GROUP BY 1, 2"""
 
-TRADE_CTE = "t AS (SELECT DISTINCT ON (trade_id) * FROM trades ORDER BY trade_id, ingest_time)"
+TRADE_CTE = ("t AS (SELECT DISTINCT ON (trade_id) * FROM trades ORDER BY trade_id, ingest_time, "
+             "customer_id NULLS LAST, trade_time NULLS LAST, trade_info NULLS LAST)")
 
 ASOF_PROFILE_JOIN_SQL = _with(TRADE_CTE) + """
 SELECT DISTINCT ON (t.trade_id) t.trade_id, t.customer_id, t.trade_time, t.trade_info, p.version_id, p.customer_info

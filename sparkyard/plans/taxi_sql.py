@@ -44,12 +44,18 @@ def angle(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
 ALL_IN_BOX = f"({in_box('start_lon', 'start_lat')} AND {in_box('end_lon', 'end_lat')})"
 EVENT_CELL = f"CASE WHEN is_start THEN {cell('start_lon', 'start_lat')} ELSE {cell('end_lon', 'end_lat')} END"
 
+# Repeated deliveries: the earliest ingest_time wins; on a tie, the copy that
+# sorts first column by column with nulls last.
 RIDE_CTES = """
 rides AS (SELECT *, CASE WHEN is_start THEN start_time ELSE end_time END AS event_time FROM taxi_rides),
-events AS (SELECT DISTINCT ON (ride_id, is_start) * FROM rides ORDER BY ride_id, is_start, ingest_time),
+events AS (SELECT DISTINCT ON (ride_id, is_start) * FROM rides ORDER BY ride_id, is_start, ingest_time,
+  start_time NULLS LAST, end_time NULLS LAST, start_lon NULLS LAST, start_lat NULLS LAST, end_lon NULLS LAST,
+  end_lat NULLS LAST, passenger_cnt NULLS LAST, taxi_id NULLS LAST, driver_id NULLS LAST),
 starts AS (SELECT * FROM events WHERE is_start),
 ends AS (SELECT * FROM events WHERE NOT is_start),
-fares AS (SELECT DISTINCT ON (ride_id) * FROM taxi_fares ORDER BY ride_id, ingest_time)
+fares AS (SELECT DISTINCT ON (ride_id) * FROM taxi_fares ORDER BY ride_id, ingest_time, taxi_id NULLS LAST,
+  driver_id NULLS LAST, start_time NULLS LAST, payment_type NULLS LAST, tip NULLS LAST, tolls NULLS LAST,
+  total_fare NULLS LAST)
 """
 
 LATE_CTE = """

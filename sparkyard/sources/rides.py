@@ -29,14 +29,28 @@ def with_event_time(rides: DataFrame) -> DataFrame:
     return rides.withColumn("event_time", ride_event_time())
 
 
+def arrival_order(df: DataFrame, keys: list[str], arrival: str = "ingest_time") -> list[Column]:
+    """Sort order that :func:`earliest_per_key` resolves: arrival time, then
+    each remaining column ascending with nulls last (a complete copy of a
+    repeated delivery wins a tie with one that lost a value)."""
+    others = [c for c in df.columns if c not in keys and c != arrival]
+    return [F.col(arrival).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in others]
+
+
 def earliest_per_key(df: DataFrame, keys: list[str], arrival: str = "ingest_time") -> DataFrame:
-    """One row per key: the one that arrived first (ties: smallest row).
+    """One row per key: the one that arrived first; ties on the arrival
+    time go to the first row in :func:`arrival_order`.
 
-    A grouped ``min`` of a struct led by the arrival time; it aggregates
-    partially before the shuffle, so repeated deliveries shrink map-side."""
+    A grouped ``min`` of a struct led by the arrival time, with a null flag
+    before every column so nulls sort last; it aggregates partially before
+    the shuffle, so repeated deliveries shrink map-side."""
     others = [c for c in df.columns if c not in keys and c != arrival]
-    best = F.min(F.struct(F.col(arrival), *[F.col(c) for c in others]))
-    return df.groupBy(*keys).agg(best.alias("_r")).select(*keys, F.col("_r.*")).select(*df.columns)
+    fields = [F.col(arrival).isNull().alias("_n_arrival"), F.col(arrival)]
+    for i, c in enumerate(others):
+        fields += [F.col(c).isNull().alias(f"_n{i}"), F.col(c)]
+    best = F.min(F.struct(*fields))
+    return (df.groupBy(*keys).agg(best.alias("_r"))
+            .select(*keys, F.col(f"_r.{arrival}"), *[F.col(f"_r.{c}") for c in others]).select(*df.columns))
 
 
 def ride_events(rides: DataFrame) -> DataFrame:

@@ -14,17 +14,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the path's Hadoop file system
+    (so local, HDFS and object-store paths all work)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of the same table with its declared (file) schema.
 
-    A file source needs a directory, so the folder is read with a glob filter
-    that selects the table's file or directory of part files.
+    A table stored as a folder of part files is streamed from that folder.
+    A file source needs a directory, so a table stored as one file is read
+    from its data folder with a glob filter that selects just that file.
     """
+    path = table_path(data_dir, name)
     schema = read_table(spark, data_dir, name).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet")
-              .option("recursiveFileLookup", "false"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return (reader.option("pathGlobFilter", f"{name}.parquet")
+            .option("recursiveFileLookup", "false").parquet(data_dir))

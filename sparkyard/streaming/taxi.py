@@ -227,8 +227,14 @@ def resumable_long_ride_alerts(spark: SparkSession, data_dir: str, restarts: int
 
 # ---------------------------------------------------------------- per-taxi table
 
-def latest_per_taxi_table(spark: SparkSession, events_stream: DataFrame, name: str) -> DataFrame:
-    ev = events_stream.withColumn("event_time", ride_event_time())
+def latest_per_taxi_table(spark: SparkSession, events_stream: DataFrame, name: str,
+                          as_of: dt.datetime | None = None) -> DataFrame:
+    """Per-taxi latest-event table, upserted every micro-batch. Repeated
+    deliveries of an event are dropped first (the first arrival counts);
+    with ``as_of``, only events up to that instant enter the table."""
+    ev = _events(events_stream)
+    if as_of is not None:
+        ev = ev.filter(F.col("event_time") <= F.lit(as_of))
     latest = batch.latest_per_taxi_of(ev)
     return _run_versioned(spark, latest, name, ["taxi_id"])
 
@@ -242,6 +248,5 @@ def ongoing_rides(spark: SparkSession, data_dir: str, as_of: dt.datetime = batch
                   minutes: int = batch.ONGOING_MINUTES) -> DataFrame:
     """Answered from the per-taxi latest-event table maintained over the
     events up to ``as_of``."""
-    stream = _rides(spark, data_dir).filter(ride_event_time() <= F.lit(as_of))
-    table = latest_per_taxi_table(spark, stream, "ongoing_rides")
+    table = latest_per_taxi_table(spark, _rides(spark, data_dir), "ongoing_rides", as_of)
     return batch.ongoing_rides_of(table, as_of, minutes)
