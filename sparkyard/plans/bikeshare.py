@@ -22,7 +22,7 @@ from sparkyard.operators.ordering import bucketed_row_number, bucketed_running_s
 from sparkyard.operators.spatial import farthest_pair
 from sparkyard.session import shared_dir
 from sparkyard.sources import bikeshare as src
-from sparkyard.sources.tables import read_table
+from sparkyard.sources.tables import read_lines_for_parsing, read_table
 
 HEAVY_USER_SECONDS = 10800
 VISIT_BIKE = 8888
@@ -31,7 +31,7 @@ VISIT_TO = dt.datetime(2024, 3, 1)
 
 
 def _trip_lines(spark, data_dir):
-    return read_table(spark, data_dir, "trip_csv")
+    return read_lines_for_parsing(spark, data_dir, "trip_csv")
 
 
 def _station_lines(spark, data_dir):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkyard.operators.ordering import bucketed_row_number, bucketed_running_sums, prior_max
 from sparkyard.sources import cars as src
-from sparkyard.sources.tables import read_table
+from sparkyard.sources.tables import read_lines_for_parsing, read_table
 
 SESSION_GAP = "15 seconds"
 SORT_DELAY_S = 30
@@ -22,7 +22,7 @@ CALM_BELOW, BUSY_BELOW = 2.5, 5.0
 
 
 def _lines(spark, data_dir):
-    return read_table(spark, data_dir, "car_event_lines")
+    return read_lines_for_parsing(spark, data_dir, "car_event_lines")
 
 
 def _minute(ts: Column) -> Column:

@@ -14,6 +14,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_lines_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Batch read of a raw text-line table that is parsed CPU-heavily next
+    (XML, CSV, free text).
+
+    A large input already comes in at least as many splits as the cluster
+    has task slots and is returned as read. A small one (a single file or
+    row group) would parse in one task while the others wait, so it is
+    spread round-robin over the slots first; that shuffle only ever moves
+    an input smaller than one split per slot.
+    """
+    df = read_table(spark, data_dir, name)
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        df = df.repartition(slots)
+    return df
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, asked of the path's Hadoop file system
     (so local, HDFS and object-store paths all work)."""
