@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkyard.sources.tables import project_once
+
 TRIP_COLUMNS = [
     "trip_id", "duration", "start_date", "start_station_name", "start_station_id",
     "end_date", "end_station_name", "end_station_id", "bike_id",
@@ -58,10 +60,9 @@ def month_day_year(text: Column) -> Column:
 
 
 def _fields(lines: DataFrame) -> DataFrame:
-    return (lines.select("line_id", "line")
-            .withColumn("text", drop_trailing_cr(F.col("line")))
-            .withColumn("f", F.split(F.col("text"), ",", -1))
-            .withColumn("n_fields", F.size("f")))
+    text = lines.select("line_id", drop_trailing_cr(F.col("line")).alias("text"))
+    fields = project_once(text, F.col("line_id"), F.col("text"), F.split(F.col("text"), ",", -1).alias("f"))
+    return fields.withColumn("n_fields", F.size("f"))
 
 
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
@@ -73,20 +74,20 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     """
     df = _fields(lines)
     f = F.col("f")
-    typed = df.select(
-        "line_id", "text", "n_fields",
-        (f[0] == "id").alias("is_header"),
-        strict_int(f[0], "bigint").alias("trip_id"),
-        strict_int(f[1]).alias("duration"),
-        month_day_year_time(f[2]).alias("start_date"),
-        f[3].alias("start_station_name"),
-        strict_int(f[4]).alias("start_station_id"),
-        month_day_year_time(f[5]).alias("end_date"),
-        f[6].alias("end_station_name"),
-        strict_int(f[7]).alias("end_station_id"),
-        strict_int(f[8], "bigint").alias("bike_id"),
-        f[9].alias("subscription_type"),
-        f[10].alias("zip_code"),
+    typed = project_once(
+        df, F.col("line_id"), F.col("text"), F.col("n_fields"),
+        (F.get(f, 0) == "id").alias("is_header"),
+        strict_int(F.get(f, 0), "bigint").alias("trip_id"),
+        strict_int(F.get(f, 1)).alias("duration"),
+        month_day_year_time(F.get(f, 2)).alias("start_date"),
+        F.get(f, 3).alias("start_station_name"),
+        strict_int(F.get(f, 4)).alias("start_station_id"),
+        month_day_year_time(F.get(f, 5)).alias("end_date"),
+        F.get(f, 6).alias("end_station_name"),
+        strict_int(F.get(f, 7)).alias("end_station_id"),
+        strict_int(F.get(f, 8), "bigint").alias("bike_id"),
+        F.get(f, 9).alias("subscription_type"),
+        F.get(f, 10).alias("zip_code"),
     )
     ok = (F.col("n_fields") == 11)
     for c in ["trip_id", "duration", "start_date", "start_station_id", "end_date",
@@ -118,17 +119,17 @@ def parse_station_lines(lines: DataFrame) -> DataFrame:
     """
     df = _fields(lines)
     f = F.col("f")
-    typed = df.select(
-        "line_id", "text", "n_fields",
-        (f[0] == "id").alias("is_header"),
+    typed = project_once(
+        df, F.col("line_id"), F.col("text"), F.col("n_fields"),
+        (F.get(f, 0) == "id").alias("is_header"),
         F.exists(f, lambda x: x.rlike(BLANK_PATTERN)).alias("has_blank"),
-        strict_int(f[0]).alias("station_id"),
-        f[1].alias("name"),
-        strict_decimal(f[2]).alias("lat"),
-        strict_decimal(f[3]).alias("lon"),
-        strict_int(f[4]).alias("dock_count"),
-        f[5].alias("city"),
-        month_day_year(f[6]).alias("installation_date"),
+        strict_int(F.get(f, 0)).alias("station_id"),
+        F.get(f, 1).alias("name"),
+        strict_decimal(F.get(f, 2)).alias("lat"),
+        strict_decimal(F.get(f, 3)).alias("lon"),
+        strict_int(F.get(f, 4)).alias("dock_count"),
+        F.get(f, 5).alias("city"),
+        month_day_year(F.get(f, 6)).alias("installation_date"),
     )
     ok = (F.col("n_fields") == 7) & ~F.col("has_blank")
     for c in ["station_id", "lat", "lon", "dock_count", "installation_date"]:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkyard.sources.tables import project_once
+
 SEPARATOR = r"[,;]\s*"
 FIELD_COUNT = 23
 NUMERIC_FIELDS = {"consumption": 7, "speed": 9, "throttle": 12, "engine_load": 19, "lon": 20, "lat": 21}
@@ -24,12 +26,13 @@ def _number(text: Column) -> Column:
 
 
 def parse_car_lines(lines: DataFrame) -> DataFrame:
-    f = F.split(F.col("line"), SEPARATOR, -1)
-    t = f[22]
+    split = project_once(lines, F.col("line_id"), F.col("line"), F.split(F.col("line"), SEPARATOR, -1).alias("f"))
+    f = F.col("f")
+    t = F.get(f, 22)
     ts = F.when(t.rlike(TIME_PATTERN), F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ssZ")))
-    typed = lines.select(
-        "line_id", "line", F.size(f).alias("_n"), f[1].alias("id"), f[0].alias("car_id"), ts.alias("ts"),
-        *[_number(f[i]).alias(name) for name, i in NUMERIC_FIELDS.items()])
+    typed = project_once(
+        split, F.col("line_id"), F.col("line"), F.size(f).alias("_n"), F.get(f, 1).alias("id"), F.get(f, 0).alias("car_id"), ts.alias("ts"),
+        *[_number(F.get(f, i)).alias(name) for name, i in NUMERIC_FIELDS.items()])
     ok = F.col("_n") == FIELD_COUNT
     for c in ["ts"] + list(NUMERIC_FIELDS):
         ok = ok & F.col(c).isNotNull()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,6 +15,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def project_once(df: DataFrame, *cols: Column) -> DataFrame:
+    """``df.select(*cols)`` evaluated exactly once per row.
+
+    The columns come out of a one-row generator, so the optimizer can
+    neither inline them into every later reference nor push filters on them
+    down through the projection; either would repeat a costly parse (a
+    split, a regex, an XML document) once per use.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))
+
+
 def read_lines_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Batch read of a raw text-line table that is parsed CPU-heavily next
     (XML, CSV, free text).
