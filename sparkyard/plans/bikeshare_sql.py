@@ -249,7 +249,13 @@ SELECT line_id, CAST(len(string_split(t, ',')) AS INTEGER) AS n_fields, string_s
 FROM (SELECT line_id, CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS t
       FROM station_csv WHERE line_id <> (SELECT min(line_id) FROM station_csv))"""
 
+TRIP_QUARANTINE_SQL = _with(TRIP_CTES) + "SELECT line_id, text AS line FROM trip_checked WHERE NOT ok"
+
+STATION_QUARANTINE_SQL = _with(STATION_CTES) + "SELECT line_id, text AS line FROM station_checked WHERE NOT ok"
+
 REFERENCE_SQL = {
+    "trip_quarantine": TRIP_QUARANTINE_SQL,
+    "station_quarantine": STATION_QUARANTINE_SQL,
     "ingest_trips": INGEST_TRIPS_SQL,
     "ingest_stations": INGEST_STATIONS_SQL,
     "ingest_audit": INGEST_AUDIT_SQL,

@@ -86,7 +86,12 @@ FROM shape_stream r JOIN shape_stream t ON r.color IS NOT DISTINCT FROM t.color
   AND t.shape = 'triangle'
 WHERE r.shape = 'rectangle' GROUP BY r.color, r.seq"""
 
+CAR_QUARANTINE_SQL = _with(CAR_CTES) + """
+SELECT f.line_id, f.line FROM car_fields f
+WHERE f.line_id NOT IN (SELECT line_id FROM car_lines)"""
+
 REFERENCE_SQL = {
+    "car_quarantine": CAR_QUARANTINE_SQL,
     "ingest_car_events": INGEST_CAR_EVENTS_SQL,
     "driving_sessions": DRIVING_SESSIONS_SQL,
     "stop_segments": STOP_SEGMENTS_SQL,

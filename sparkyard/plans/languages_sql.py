@@ -134,7 +134,13 @@ POST_TAG_PAIRS_SQL = _with(POST_CTES) + """
 , t AS (SELECT DISTINCT id, tag FROM question_tags)
 SELECT a.id, a.tag AS tag_a, b.tag AS tag_b FROM t a JOIN t b ON a.id = b.id AND a.tag < b.tag"""
 
+DROPPED_POSTS_SQL = _with(POST_CTES) + """
+SELECT count(*) AS dropped_rows FROM post_rows r
+WHERE r.line_id NOT IN (SELECT t.line_id FROM post_typed t
+                        WHERE t.id IS NOT NULL AND t.post_type_id IS NOT NULL AND t.creation_date IS NOT NULL)"""
+
 REFERENCE_SQL = {
+    "dropped_posts": DROPPED_POSTS_SQL,
     "ingest_posts": INGEST_POSTS_SQL,
     "posts_xml_to_parquet": POSTS_XML_TO_PARQUET_SQL,
     "expand_aliases": EXPAND_ALIASES_SQL,

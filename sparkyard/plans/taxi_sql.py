@@ -359,3 +359,8 @@ REFERENCE_SQL = {
     "ride_sql_functions": RIDE_SQL_FUNCTIONS_SQL,
     "ride_stream_table": RIDE_STREAM_TABLE_SQL,
 }
+
+# The batch (backfill) forms of the stream jobs return the same rows.
+REFERENCE_SQL.update({f"{name}_batch": REFERENCE_SQL[name] for name in (
+    "cleanse_rides", "rides_per_hour", "hourly_tips", "hourly_top_driver", "join_rides_fares",
+    "ride_fare_match_status", "long_ride_alerts", "latest_per_taxi", "ongoing_rides", "popular_places")})
