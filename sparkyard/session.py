@@ -70,18 +70,34 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (needed by the pandas
-    user-function operators): zip it once into the shared folder and add it
+    user-function operators): zip it in memory once per session, write the
+    archive into the shared folder through the Hadoop file system (so an
+    HDFS or object-store folder works as well as a local one), and add it
     to the session's Python files."""
+    import io
     import os
-    import shutil
+    import zipfile
 
     key = "spark.sparkyard.shippedPackage"
     if spark.conf.get(key, "") == "true":
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = shared_dir(spark, "python_package")
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, "sparkyard"), "zip",
-                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
-    spark.sparkContext.addPyFile(archive)
+    root = os.path.dirname(pkg_dir)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, root))
+    target = f"{shared_dir(spark, 'python_package')}/sparkyard.zip"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    spark.sparkContext.addPyFile(target)
     spark.conf.set(key, "true")
