@@ -9,6 +9,8 @@ the ``*_of`` variants take DataFrames and hold the logic.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import datetime as dt
 
 import pandas as pd
@@ -198,12 +200,15 @@ def bike_share_report_of(spark: SparkSession, trip_lines: DataFrame, station_lin
     far = farthest_station_pair_of(spark, src.station_rows(station_lines)).select(
         F.col("id_a").alias("far_a"), F.col("id_b").alias("far_b"), F.col("km").alias("far_km"))
     heavy = heavy_user_groups(trips).agg(F.count(F.lit(1)).alias("heavy_groups"))
-    one = spark.range(1).select()
-    # Every part is a one-row (or empty) aggregate, so these joins on an
-    # empty key combine single rows; empty parts become nulls.
-    row = one
-    for part in [t, s, fleet_size_of(trips), busiest, far, heavy]:
-        row = row.join(part, F.lit(True), "left")
+    # Every part is a one-row (or empty) aggregate with its own columns: the
+    # union holds at most one row per part, and one global aggregate (max
+    # skips the nulls a part leaves in the others' columns) makes the report
+    # row; a column of an empty part stays null.
+    parts = [t, s, fleet_size_of(trips), busiest, far, heavy]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    cols = ["valid_trips", "skipped_trips", "valid_stations", "skipped_stations", "bike_count",
+            "busiest_bike_id", "busiest_seconds", "far_a", "far_b", "far_km", "heavy_groups"]
+    row = stacked.agg(*[F.max(c).alias(c) for c in cols])
     return row.select("valid_trips", "skipped_trips", "valid_stations", "skipped_stations",
                       "bike_count", "busiest_bike_id", "busiest_seconds",
                       F.col("far_a").cast("int"), F.col("far_b").cast("int"), "far_km", "heavy_groups")
