@@ -10,8 +10,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """The jobs read, window and format instants in UTC (hour windows align
+    to UTC hours, time text is UTC), so the session time zone is set to UTC
+    before a table is read."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of ``<data_dir>/<name>.parquet``."""
+    """Batch read of ``<data_dir>/<name>.parquet`` (in a UTC session)."""
+    use_utc(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
