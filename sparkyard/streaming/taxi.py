@@ -194,11 +194,14 @@ def long_ride_alert_stream(events: DataFrame, delay: str = DEFAULT_DELAY) -> Dat
     """Left outer join of STARTs with their END within two hours of event
     time; a START left unmatched when the watermark passes start + 2 h is an
     alert. An END may arrive before its START."""
-    ev = (events.withColumn("event_time", ride_event_time()).withWatermark("event_time", delay)
-          .dropDuplicatesWithinWatermark(["ride_id", "is_start"]))
-    starts = ev.filter("is_start").select("ride_id", "taxi_id", "driver_id", "start_time",
-                                          F.col("event_time").alias("s_time"), F.col(MARKER_COLUMN).alias("_m"))
-    ends = ev.filter(~F.col("is_start")).select(F.col("ride_id").alias("e_ride_id"), F.col("event_time").alias("e_time"))
+    ev = events.withColumn("event_time", ride_event_time()).withWatermark("event_time", delay)
+    # Each side drops repeated deliveries by ride_id; hashed by ride_id, the
+    # deduplicated sides are already placed for the join (no second shuffle).
+    starts = (ev.filter("is_start").dropDuplicatesWithinWatermark(["ride_id"])
+              .select("ride_id", "taxi_id", "driver_id", "start_time",
+                      F.col("event_time").alias("s_time"), F.col(MARKER_COLUMN).alias("_m")))
+    ends = (ev.filter(~F.col("is_start")).dropDuplicatesWithinWatermark(["ride_id"])
+            .select(F.col("ride_id").alias("e_ride_id"), F.col("event_time").alias("e_time")))
     cond = F.expr("ride_id = e_ride_id AND e_time >= s_time - INTERVAL 2 HOURS AND e_time <= s_time + INTERVAL 2 HOURS")
     j = starts.join(ends, cond, "leftOuter")
     return j.filter(F.col("e_ride_id").isNull()).select("ride_id", "taxi_id", "driver_id", "start_time", "_m")
