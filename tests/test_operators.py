@@ -144,3 +144,19 @@ def test_sparse_products_match_dense(spark):
     for r in linalg.matvec_zero_fill(md, vd).collect():
         y[r.i] = r.y
     assert np.allclose(y, m @ v)
+
+
+
+def test_flat_map_rows_yields_any_number_of_rows(spark):
+    import pandas as pd
+
+    from sparkyard.operators.aggregates import flat_map_rows
+
+    def words(pdf):
+        rows = [(d, w) for d, t in zip(pdf["doc"], pdf["text"]) if t is not None for w in t.split(" ") if w]
+        return pd.DataFrame(rows, columns=["doc", "word"])
+
+    docs = [(1, "a b  a"), (2, ""), (3, None), (4, "c")]
+    df = spark.createDataFrame(docs, "doc long, text string").repartition(3)
+    got = sorted(tuple(r) for r in flat_map_rows(df, words, "doc long, word string").collect())
+    assert got == [(1, "a"), (1, "a"), (1, "b"), (4, "c")]
