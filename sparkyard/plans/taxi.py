@@ -57,10 +57,6 @@ def _minute(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(60_000_000))
 
 
-def _hour(ts: Column) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(3_600_000_000))
-
-
 def _all_coords_in_box() -> Column:
     return geo.in_box("start_lon", "start_lat") & geo.in_box("end_lon", "end_lat")
 
@@ -461,7 +457,9 @@ def ride_event_sort(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_ride_count(spark: SparkSession, data_dir: str) -> DataFrame:
     events = src.ride_events(rides_table(spark, data_dir))
     order = [F.asc("event_time"), F.asc("ride_id"), F.desc("is_start")]
-    out = bucketed_row_number(events, order, _hour(F.col("event_time")), "count_so_far", ["driver_id"])
+    # Minute buckets: a driver with a large share of the events still splits
+    # into small, independently numbered pieces.
+    out = bucketed_row_number(events, order, _minute(F.col("event_time")), "count_so_far", ["driver_id"])
     return out.select("driver_id", "ride_id", "is_start", "event_time", "count_so_far")
 
 
@@ -572,13 +570,14 @@ def fit_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """At each START, the model of END events of its (cell, sector) that
-    ended strictly earlier: running sums per key in hour buckets, START rows
-    ordered before END rows at equal times."""
+    ended strictly earlier: running sums per key in minute buckets (a hot
+    cell splits into small pieces), START rows ordered before END rows at
+    equal times."""
     feats = travel_features(src.ride_events(rides_table(spark, data_dir)))
     feats = feats.withColumn("_t", F.when(F.col("is_start"), F.col("start_time")).otherwise(F.col("end_time")))
     is_end = ~F.col("is_start")
     sums = bucketed_running_sums(
-        feats, [F.col("_t"), F.desc("is_start"), F.col("ride_id")], _hour(F.col("_t")),
+        feats, [F.col("_t"), F.desc("is_start"), F.col("ride_id")], _minute(F.col("_t")),
         {"n": F.when(is_end, 1).otherwise(0),
          "sxy": F.when(is_end, F.col("x_km") * F.col("y_min")).otherwise(0.0),
          "sxx": F.when(is_end, F.col("x_km") * F.col("x_km")).otherwise(0.0)},

@@ -4,8 +4,8 @@ Both joins are temporal: the profile a trade gets is the latest one by an
 order key (validity time, or arrival time) not after the trade. Trades and
 profiles are merged into one ordered stream per customer and the latest
 profile is carried forward as a running maximum of a struct led by that
-order key. The running maximum is bucketed by hour, so a customer with a
-large share of the trades is still processed in parallel.
+order key. The running maximum is bucketed by minute, so a customer with a
+large share of the trades is still processed in small parallel pieces.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from sparkyard.sources.rides import earliest_per_key
 from sparkyard.sources.tables import read_table
 
 
-def _hour(ts: Column) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(3_600_000_000))
+def _minute(ts: Column) -> Column:
+    return F.floor(F.unix_micros(ts) / F.lit(60_000_000))
 
 
 def unique_trades(trades: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def _carry_latest(trades: DataFrame, profiles: DataFrame, t_trade: str, t_profil
         "customer_id", F.col(t_trade).alias("_t"), F.lit(1).alias("_kind"),
         F.lit(None).cast(prof.schema["_p"].dataType).alias("_p"), "trade_id")
     merged = prof.unionByName(trd)
-    carried = bucketed_running_max(merged, [F.col("_t"), F.col("_kind")], _hour(F.col("_t")),
+    carried = bucketed_running_max(merged, [F.col("_t"), F.col("_kind")], _minute(F.col("_t")),
                                    F.col("_p"), "_latest", ["customer_id"])
     found = carried.filter(F.col("_kind") == 1).select("trade_id", "_latest")
     return trades.join(found, "trade_id", "left")
