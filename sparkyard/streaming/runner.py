@@ -31,7 +31,17 @@ MARKER_TIME = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def run_available_now(df: DataFrame, checkpoint: str, sink_dir: str | None = None, mode: str = "append",
-                      foreach_batch=None, query_name: str | None = None) -> None:
+                      foreach_batch=None, query_name: str | None = None,
+                      state_partitions: int | None = None) -> None:
+    """Run ``df`` until its sources are drained.
+
+    Stateful operators keep the partition count of the query's first run
+    (it is stored in the checkpoint). That count is ``state_partitions``, by
+    default the session's default parallelism (the cluster's task slots),
+    rather than a fixed shuffle setting: every state partition costs a store
+    load and commit per micro-batch, whatever its size. The session setting
+    is restored once the query has started with its own copy.
+    """
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).trigger(availableNow=True)
     if query_name:
         writer = writer.queryName(query_name)
@@ -39,7 +49,14 @@ def run_available_now(df: DataFrame, checkpoint: str, sink_dir: str | None = Non
         writer = writer.foreachBatch(foreach_batch)
     else:
         writer = writer.format("parquet").option("path", sink_dir)
-    q = writer.start()
+    spark = df.sparkSession
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        q = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
