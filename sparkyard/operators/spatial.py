@@ -77,7 +77,10 @@ def farthest_pair(spark: SparkSession, points: DataFrame, pair_budget: int = 2_0
     pairs = {((0, 0), (0, 0))}
     best_lb = -1.0
     depth = 0
-    while True:
+    # When all location pairs already fit the budget, the root cell pair is
+    # the candidate set and no level needs summarising.
+    n_locs = box[4]
+    while n_locs * (n_locs - 1) // 2 > pair_budget:
         depth += 1
         cx, cy = cells_at(depth)
         px, py = cells_at(depth - 1)

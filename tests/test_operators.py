@@ -160,3 +160,32 @@ def test_flat_map_rows_yields_any_number_of_rows(spark):
     df = spark.createDataFrame(docs, "doc long, text string").repartition(3)
     got = sorted(tuple(r) for r in flat_map_rows(df, words, "doc long, word string").collect())
     assert got == [(1, "a"), (1, "a"), (1, "b"), (4, "c")]
+
+
+def _haversine(lat1, lon1, lat2, lon2):
+    import math
+
+    p1, p2 = math.radians(lat1), math.radians(lat2)
+    a = (math.sin((p2 - p1) / 2) ** 2
+         + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2)
+    return 2 * 6371.0 * math.asin(math.sqrt(a))
+
+
+def test_farthest_pair_quadtree_and_shortcut_match_brute_force(spark):
+    from sparkyard.operators.spatial import farthest_pair
+
+    rnd = random.Random(4)
+    # Made-up points: several ids share a location, one id appears twice.
+    pts = [(i, f"p{i}", round(37.2 + rnd.random() * 0.6, 6), round(-122.5 + rnd.random() * 0.6, 6)) for i in range(1, 181)]
+    pts += [(500, "dup", pts[3][2], pts[3][3]), (501, "dup2", pts[3][2], pts[3][3]), (7, "p7", pts[7][2], pts[7][3])]
+    df = spark.createDataFrame(pts, "id int, name string, lat double, lon double")
+    best = None
+    for a in pts:
+        for b in pts:
+            if a[0] < b[0]:
+                cand = (-_haversine(a[2], a[3], b[2], b[3]), a[0], b[0])
+                best = cand if best is None or cand < best else best
+    for budget in (40, 10**9):
+        r = farthest_pair(spark, df, pair_budget=budget).collect()[0]
+        assert (r.id_a, r.id_b) == (best[1], best[2])
+        assert abs(r.km + best[0]) < 0.5
