@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkyard.functions.times import ride_event_time
+from sparkyard.sources.tables import project_once
 
 RIDE_COLUMNS = ["ride_id", "is_start", "start_time", "end_time", "start_lon", "start_lat",
                 "end_lon", "end_lat", "passenger_cnt", "taxi_id", "driver_id"]
@@ -115,21 +116,22 @@ def parse_ride_lines(lines: DataFrame, line_col: str = "payload") -> DataFrame:
     """Typed ride events from CSV messages; empty coordinates and passenger
     counts become 0. A line without 11 fields or with a value that does not
     parse stops the job with an error naming the line."""
-    f = F.split(F.col(line_col), ",", -1)
-    kind = f[1]
-    t1, t2 = utc_time(f[2]), utc_time(f[3])
+    split = project_once(lines, F.col(line_col).alias("_line"), F.split(F.col(line_col), ",", -1).alias("_f"))
+    f = F.col("_f")
+    kind = F.get(f, 1)
+    t1, t2 = utc_time(F.get(f, 2)), utc_time(F.get(f, 3))
     is_start = F.when(kind == "START", True).when(kind == "END", False)
-    typed = lines.select(
-        F.col(line_col).alias("_line"), F.size(f).alias("_n"),
-        F.when(f[0].rlike(INT_PATTERN), f[0].try_cast("bigint")).alias("ride_id"),
+    typed = project_once(
+        split, F.col("_line"), F.size(f).alias("_n"),
+        F.when(F.get(f, 0).rlike(INT_PATTERN), F.get(f, 0).try_cast("bigint")).alias("ride_id"),
         is_start.alias("is_start"),
         F.when(is_start, t1).otherwise(t2).alias("start_time"),
         F.when(is_start, t2).otherwise(t1).alias("end_time"),
-        _num(f[4], "double").alias("start_lon"), _num(f[5], "double").alias("start_lat"),
-        _num(f[6], "double").alias("end_lon"), _num(f[7], "double").alias("end_lat"),
-        _num(f[8], "smallint").alias("passenger_cnt"),
-        F.when(f[9].rlike(INT_PATTERN), f[9].try_cast("bigint")).alias("taxi_id"),
-        F.when(f[10].rlike(INT_PATTERN), f[10].try_cast("bigint")).alias("driver_id"),
+        _num(F.get(f, 4), "double").alias("start_lon"), _num(F.get(f, 5), "double").alias("start_lat"),
+        _num(F.get(f, 6), "double").alias("end_lon"), _num(F.get(f, 7), "double").alias("end_lat"),
+        _num(F.get(f, 8), "smallint").alias("passenger_cnt"),
+        F.when(F.get(f, 9).rlike(INT_PATTERN), F.get(f, 9).try_cast("bigint")).alias("taxi_id"),
+        F.when(F.get(f, 10).rlike(INT_PATTERN), F.get(f, 10).try_cast("bigint")).alias("driver_id"),
         t1.alias("event_time"),
     )
     ok = F.col("_n") == 11
@@ -157,16 +159,17 @@ def encode_fare_lines(fares: DataFrame) -> DataFrame:
 def parse_fare_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Typed fares from 8-field CSV lines; empty amounts become 0 and the
     payment type is kept as written. Malformed lines stop the job."""
-    f = F.split(F.col(line_col), ",", -1)
-    typed = lines.select(
-        F.col(line_col).alias("_line"), F.size(f).alias("_n"),
-        F.when(f[0].rlike(INT_PATTERN), f[0].try_cast("bigint")).alias("ride_id"),
-        F.when(f[1].rlike(INT_PATTERN), f[1].try_cast("bigint")).alias("taxi_id"),
-        F.when(f[2].rlike(INT_PATTERN), f[2].try_cast("bigint")).alias("driver_id"),
-        utc_time(f[3]).alias("start_time"),
-        f[4].alias("payment_type"),
-        _num(f[5], "double").alias("tip"), _num(f[6], "double").alias("tolls"),
-        _num(f[7], "double").alias("total_fare"),
+    split = project_once(lines, F.col(line_col).alias("_line"), F.split(F.col(line_col), ",", -1).alias("_f"))
+    f = F.col("_f")
+    typed = project_once(
+        split, F.col("_line"), F.size(f).alias("_n"),
+        F.when(F.get(f, 0).rlike(INT_PATTERN), F.get(f, 0).try_cast("bigint")).alias("ride_id"),
+        F.when(F.get(f, 1).rlike(INT_PATTERN), F.get(f, 1).try_cast("bigint")).alias("taxi_id"),
+        F.when(F.get(f, 2).rlike(INT_PATTERN), F.get(f, 2).try_cast("bigint")).alias("driver_id"),
+        utc_time(F.get(f, 3)).alias("start_time"),
+        F.get(f, 4).alias("payment_type"),
+        _num(F.get(f, 5), "double").alias("tip"), _num(F.get(f, 6), "double").alias("tolls"),
+        _num(F.get(f, 7), "double").alias("total_fare"),
     )
     ok = F.col("_n") == 8
     for c in FARE_COLUMNS:

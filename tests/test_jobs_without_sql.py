@@ -173,3 +173,16 @@ def test_trip_csv_inferred_reads_every_data_line(spark, tiny_dir):
     lines = spark.read.parquet(os.path.join(tiny_dir, "trip_csv.parquet"))
     headers = lines.filter(F.col("line").startswith("id,duration,")).count()
     assert df.count() == lines.filter(F.length(F.trim("line")) > 0).count() - headers
+
+
+@pytest.mark.parametrize("parser,line", [
+    ("parse_ride_lines", "7,START,2024-03-04 00:05:44"),
+    ("parse_ride_lines", "7,BEGIN,2024-03-04 00:05:44,1970-01-01 00:00:00,1,2,3,4,1,5,6"),
+    ("parse_fare_lines", "7,5,6,2024-03-04 00:05:44,CRD,1.5"),
+])
+def test_malformed_messages_stop_the_job_naming_the_line(spark, parser, line):
+    # Made-up malformed message lines.
+    col = "payload" if parser == "parse_ride_lines" else "line"
+    df = spark.createDataFrame([(line,)], f"{col} string")
+    with pytest.raises(Exception, match="malformed .* line: " + line[:10]):
+        getattr(src, parser)(df).collect()
