@@ -138,8 +138,11 @@ def farthest_pair(spark: SparkSession, points: DataFrame, pair_budget: int = 2_0
             .filter((F.col("a_cx") != F.col("b_cx")) | (F.col("a_cy") != F.col("b_cy"))
                     | (F.struct("a_lat", "a_lon") < F.struct("b_lat", "b_lon"))))
     result = _best_of(cand)
-    if result.take(1):
-        return result
+    # At most one row: taken once and returned as a local row, so callers
+    # do not run the candidate join again.
+    best = result.collect()
+    if best:
+        return spark.createDataFrame(best, result.schema)
     return _single_location(spark, locs)
 
 
