@@ -466,6 +466,26 @@ def trip_flows_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("i", F.col("k").alias("city"), F.col("v").cast("bigint").alias("p")))
 
 
+def station_net_flow_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures, arrivals and their difference per station and clock hour
+    (departures by start time at the start station, arrivals by end time at
+    the end station): where bikes pile up or run out.
+
+    One union of the two event kinds and one grouped sum; the partial sum
+    runs before the shuffle, so a busy station is folded map-side."""
+    trips = _trips(spark, data_dir)
+    deps = trips.select(F.col("start_station_id").alias("station_id"),
+                        F.date_trunc("hour", "start_date").alias("hour"),
+                        F.lit(1).alias("d"), F.lit(0).alias("a"))
+    arrs = trips.select(F.col("end_station_id").alias("station_id"),
+                        F.date_trunc("hour", "end_date").alias("hour"),
+                        F.lit(0).alias("d"), F.lit(1).alias("a"))
+    sums = deps.unionByName(arrs).groupBy("station_id", "hour").agg(
+        F.sum("d").alias("departures"), F.sum("a").alias("arrivals"))
+    return sums.select("station_id", F.col("hour").cast("timestamp_ntz").alias("hour"), "departures", "arrivals",
+                       (F.col("departures") - F.col("arrivals")).alias("net"))
+
+
 def station_stationary_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = _trips(spark, data_dir)
     m = flow_matrix(trips)

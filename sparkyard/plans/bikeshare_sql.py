@@ -253,7 +253,15 @@ TRIP_QUARANTINE_SQL = _with(TRIP_CTES) + "SELECT line_id, text AS line FROM trip
 
 STATION_QUARANTINE_SQL = _with(STATION_CTES) + "SELECT line_id, text AS line FROM station_checked WHERE NOT ok"
 
+STATION_NET_FLOW_BY_HOUR_SQL = _with(TRIP_CTES) + """
+SELECT station_id, hour, sum(d) AS departures, sum(a) AS arrivals, sum(d) - sum(a) AS net FROM (
+  SELECT start_station_id AS station_id, date_trunc('hour', start_date) AS hour, 1 AS d, 0 AS a FROM trips
+  UNION ALL
+  SELECT end_station_id, date_trunc('hour', end_date), 0, 1 FROM trips)
+GROUP BY station_id, hour"""
+
 REFERENCE_SQL = {
+    "station_net_flow_by_hour": STATION_NET_FLOW_BY_HOUR_SQL,
     "trip_quarantine": TRIP_QUARANTINE_SQL,
     "station_quarantine": STATION_QUARANTINE_SQL,
     "ingest_trips": INGEST_TRIPS_SQL,
