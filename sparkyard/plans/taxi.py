@@ -201,6 +201,16 @@ def ride_sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- fares
 
+def driver_daily_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares, summed totals and tips per driver and UTC day, each ride's fare
+    counted once (earliest delivery). A grouped sum with a partial sum
+    before the shuffle, so the busiest driver is folded map-side."""
+    fares = src.unique_fares(fares_table(spark, data_dir))
+    return (fares.groupBy("driver_id", F.to_date("start_time").alias("day"))
+            .agg(F.count(F.lit(1)).alias("fares"), F.sum("total_fare").alias("total_fare"),
+                 F.sum("tip").alias("tips")))
+
+
 def max_total_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     f = fares_table(spark, data_dir)
     return f.agg(F.max(F.when(~F.isnan("total_fare"), F.col("total_fare"))).alias("max_total_fare"))

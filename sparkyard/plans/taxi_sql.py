@@ -313,7 +313,12 @@ FROM ends"""
 
 RIDE_STREAM_TABLE_SQL = "SELECT *, CASE WHEN is_start THEN start_time ELSE end_time END AS event_time FROM taxi_rides"
 
+DRIVER_DAILY_EARNINGS_SQL = Q(RIDE_CTES) + """
+SELECT driver_id, CAST(start_time AS DATE) AS day, count(*) AS fares, sum(total_fare) AS total_fare, sum(tip) AS tips
+FROM fares GROUP BY driver_id, CAST(start_time AS DATE)"""
+
 REFERENCE_SQL = {
+    "driver_daily_earnings": DRIVER_DAILY_EARNINGS_SQL,
     "max_total_fare": MAX_TOTAL_FARE_SQL,
     "mean_tip": MEAN_TIP_SQL,
     "tips_by_payment_type": TIPS_BY_PAYMENT_TYPE_SQL,
