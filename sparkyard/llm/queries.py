@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparkyard.llm.chat_format import chat_digests, format_chats, message_records
 from sparkyard.llm.common import stored
+from sparkyard.llm.hash_forest import nearest
 from sparkyard.llm.language_id import identify, train
+from sparkyard.llm.metric_search import exact_top_k
 from sparkyard.llm.near_dup import near_duplicates
 from sparkyard.llm.packing import pack_documents
+from sparkyard.llm.secret_scan import discovery_limits, scan
+from sparkyard.llm.suffix_dedup import without_repeats
 from sparkyard.llm.token_files import token_digests, write_token_files
 from sparkyard.session import shared_dir
 
@@ -54,3 +58,29 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_conversations(spark: SparkSession, conversations: DataFrame) -> DataFrame:
     """Format all conversations, store them, and digest what was stored."""
     return chat_digests(stored(spark, format_chats(message_records(conversations), "conv_id"), "chats"))
+
+
+def nearest_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest integer inner products of every twentieth vector."""
+    vectors = table(spark, data_dir, "embeddings")
+    found = exact_top_k(vectors, vectors.filter("vec_id % 20 = 0"))
+    return found.withColumn("score", F.col("score").cast("bigint"))
+
+
+def nearest_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the 20 nearest vectors of every twentieth vector."""
+    vectors = table(spark, data_dir, "embeddings")
+    return nearest(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def found_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of all documents."""
+    docs = table(spark, data_dir, "documents")
+    return scan(docs, discovery_limits(docs))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of all documents without strings of 200 bytes that occur twice."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return without_repeats(spark, docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
