@@ -13,6 +13,7 @@ from sparkyard.llm.language_id import identify, train
 from sparkyard.llm.metric_search import exact_top_k
 from sparkyard.llm.near_dup import near_duplicates
 from sparkyard.llm.packing import pack_documents
+from sparkyard.llm.piece_encoding import decode_pieces, encode_pieces
 from sparkyard.llm.secret_scan import discovery_limits, scan
 from sparkyard.llm.suffix_dedup import without_repeats
 from sparkyard.llm.token_files import token_digests, write_token_files
@@ -84,3 +85,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return without_repeats(spark, docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of all documents, and whether they decode to the text."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
+    read = decode_pieces(encode_pieces(docs, model), model)
+    return read.select("doc_id", F.size("ids").alias("n_tokens"), "ids", (F.xxhash64("text") == F.col("hash")).alias("restored"))
