@@ -25,6 +25,7 @@ U = np.uint64
 BASE = U(0x9E3779B97F4A7C15)
 UNBASE = U(pow(int(BASE), -1, 1 << 64))
 ROUND_BYTES = 1_000_000
+BLOCK_NODES = 128
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -100,9 +101,9 @@ def with_sets(docs: DataFrame, words: int, schema: str, row) -> DataFrame:
 
 
 class Signatures:
-    """The two collections of bands of each set."""
+    """The two collections of bands of each set, and 32 bits of each MinHash value."""
 
-    types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+    types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32())]
 
     def __init__(self, bands: int, rows: int):
         self.bands, self.rows = bands, rows
@@ -111,6 +112,7 @@ class Signatures:
         lengths = np.array([len(s) for s in sets])
         full = np.flatnonzero(lengths)
         out = np.zeros((len(sets), 2 * self.bands), U)
+        sketch = np.zeros((len(sets), 2 * self.bands * self.rows), np.uint32)
         if len(full):
             hashes = np.concatenate([sets[i] for i in full])
             starts = np.concatenate([[0], np.cumsum(lengths[full])[:-1]])
@@ -118,9 +120,10 @@ class Signatures:
             for i, factor in enumerate(factors):
                 least = np.minimum.reduceat(hashes * factor, starts)
                 out[full, i // self.rows] = mixed(out[full, i // self.rows] * BASE + least)
+                sketch[full, i] = mixed(least + U(i)) >> U(32)
         out = out.view(np.int64)
         pick = lambda part: [v if n else [] for v, n in zip(part.tolist(), lengths)]
-        return lengths, pick(out[:, :self.bands]), pick(out[:, self.bands:])
+        return lengths, pick(out[:, :self.bands]), pick(out[:, self.bands:]), pick(sketch.view(np.int32))
 
 
 class Sets:
@@ -152,6 +155,43 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(check, "a binary, b binary")
 
 
+def linked_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links among the many nodes that share a band, in blocks: members are
+    (band, block, node). A row holds two blocks and all their comparisons, and
+    gives the links that join its nodes, not all pairs."""
+    blocks = members.join(sets, "node").groupBy("band", "block").agg(
+        F.collect_list(F.struct("node", "shingles")).alias("nodes"))
+    both = blocks.alias("p").join(blocks.alias("q"), F.expr("p.band = q.band AND p.block <= q.block"))
+
+    def check(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                nodes = {n["node"]: n["shingles"] for c in (0, 1) for n in batch.column(c)[i].as_py()}
+                names, lengths = list(nodes), np.array([len(s) // 8 for s in nodes.values()])
+                shingles = np.frombuffer(b"".join(nodes.values()), U)
+                order = np.argsort(shingles, kind="stable")
+                column = np.cumsum(np.r_[0, shingles[order][1:] != shingles[order][:-1]])
+                row = np.repeat(np.arange(len(names)), lengths)[order]
+                shared = np.zeros((len(names), len(names)), np.float32)
+                for a in range(0, column[-1] + 1, 4096):
+                    part = slice(*np.searchsorted(column, [a, a + 4096]))
+                    held = np.zeros((len(names), 4096), np.float32)
+                    held[row[part], column[part] - a] = 1
+                    shared += held @ held.T
+                alike = 100 * shared >= percent * (lengths[:, None] + lengths - shared)
+                links, new = [], np.arange(len(names))
+                while len(new):  # search from each node that no link has reached
+                    near, new = new[:1], new[1:]
+                    while len(near) and len(new):
+                        reached = alike[near][:, new]
+                        hit = reached.any(0)
+                        links += [(names[near[k]], names[n]) for k, n in zip(reached[:, hit].argmax(0), new[hit], strict=True)]
+                        near, new = new[hit], new[~hit]
+                yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.binary()) for k in (0, 1)], names=["a", "b"])
+
+    return both.select(F.col("p.nodes").alias("one"), F.col("q.nodes").alias("two")).mapInArrow(check, "a binary, b binary")
+
+
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """(node, component) for every linked node; a component is named by its
     least node. Each step gives every node its least neighbour's name and
@@ -183,10 +223,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
     one that stays. Null or blank texts are linked with nothing. Rows that
     repeat a doc_id are judged each by its own text."""
     signed = stored(spark, with_sets(
-        docs, words, "doc_id bigint, node binary, n_shingles bigint, one array<bigint>, two array<bigint>",
+        docs, words, "doc_id bigint, node binary, n_shingles bigint, one array<bigint>, two array<bigint>, sketch array<int>",
         Signatures(bands, rows)), "near_dup")
-    nodes = (signed.filter("n_shingles > 0").groupBy("node")
-             .agg(F.min("doc_id").alias("doc_id"), F.first("one").alias("one"), F.first("two").alias("two")))
+    nodes = stored(spark, signed.filter("n_shingles > 0").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("one").alias("one"),
+        F.first("two").alias("two"), F.first("sketch").alias("sketch")), "near_dup")
     keys = nodes.select("node", F.explode(F.flatten(F.transform("one", lambda x, i: F.transform(
         "two", lambda y, j: F.xxhash64(i, x, j, y))))).alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("other")).filter("centre <> other")
@@ -216,10 +257,26 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
     drawn = named().filter("component <> central").transform(pairs("node", "centre"))
     links = links.union(stored(spark, confirmed(drawn, sets, percent), "near_dup"))
     names = components(spark, links)
-    rest = stored(spark, named().select("key", "node", "component"), "near_dup")
-    across = (rest.alias("p").join(rest.alias("q"), (F.col("p.key") == F.col("q.key"))
-                                   & (F.col("p.component") < F.col("q.component")))
-              .select(F.col("p.node").alias("x"), F.col("q.node").alias("y")).transform(pairs("x", "y")))
+    # So many equal MinHash values has a pair at the limit, less four deviations.
+    share, values = percent / 100, 2 * bands * rows
+    alike = int(share * values - 4 * (share * (1 - share) * values) ** 0.5)
+    apart = named().select("node", "component").distinct().join(nodes.drop("doc_id"), "node")
+    bands_of = apart.select("*", F.posexplode("one").alias("at", "band"))
+    crowded = bands_of.groupBy("band").count().filter(F.col("count") > BLOCK_NODES)
+    members = stored(spark, bands_of.select("node", "band").join(crowded, "band").select(
+        "node", "band", F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / BLOCK_NODES)).alias("block")), "near_dup")
+    links = links.union(stored(spark, linked_blocks(members, sets, percent), "near_dup"))
+    # Pairs that met in a crowded band are done.
+    bands_of = bands_of.join(members.groupBy("node").agg(F.collect_set("band").alias("met")), "node", "left").withColumn(
+        "met", F.coalesce("met", F.array().cast("array<bigint>")))
+    bands_of = bands_of.filter("NOT array_contains(met, band)")
+    across = bands_of.alias("p").join(bands_of.alias("q"), F.expr(f"""
+        p.band = q.band AND p.component < q.component AND NOT arrays_overlap(p.met, q.met)
+        AND 100 * least(p.n, q.n) >= {percent} * greatest(p.n, q.n)
+        AND NOT arrays_overlap(slice(p.one, 1, p.at), slice(q.one, 1, p.at))
+        AND arrays_overlap(p.two, q.two)
+        AND size(array_intersect(p.sketch, q.sketch)) >= {alike}""")).select(
+        F.col("p.node").alias("x"), F.col("q.node").alias("y")).transform(pairs("x", "y"))
     links = links.union(stored(spark, confirmed(across, sets, percent), "near_dup"))
     names = components(spark, links)
 
