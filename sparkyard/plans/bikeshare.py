@@ -92,19 +92,22 @@ def trip_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip lines read back through Spark's CSV reader with a header,
     inferred column types and ``M/d/y H:m`` timestamps.
 
-    The header (first line) names the columns; the other lines are written
-    as text to the shared folder and read with type inference."""
+    The header (first line) names the columns. Types are inferred from the
+    valid lines; all other lines are then read with these types, and a value
+    that doesn't fit its column is null."""
     lines = _trip_lines(spark, data_dir)
     header = lines.orderBy("line_id").select("line").first()
     if header is None:
         return spark.createDataFrame([], "id string")
     names = [n.strip() for n in src.drop_trailing_cr_text(header[0]).split(",")]
     first_id = lines.agg(F.min("line_id")).first()[0]
-    path = shared_dir(spark, "trip_csv_text")
-    (lines.filter(F.col("line_id") != first_id)
-     .select(src.drop_trailing_cr(F.col("line")).alias("value")).write.text(path))
-    return (spark.read.option("header", False).option("inferSchema", True)
-            .option("timestampFormat", "M/d/y H:m").csv(path).toDF(*names))
+    texts = lines.filter(F.col("line_id") != first_id).select("line_id", src.drop_trailing_cr(F.col("line")).alias("value"))
+    valid, every = shared_dir(spark, "trip_csv_valid"), shared_dir(spark, "trip_csv_text")
+    texts.join(trip_quarantine(spark, data_dir).select("line_id"), "line_id", "left_anti").select("value").write.text(valid)
+    texts.select("value").write.text(every)
+    reader = spark.read.option("header", False).option("timestampFormat", "M/d/y H:m")
+    schema = reader.option("inferSchema", True).csv(valid).schema
+    return reader.schema(schema).csv(every).toDF(*names) if schema else reader.csv(every).toDF(*names)
 
 
 # ---------------------------------------------------------------- fleet answers

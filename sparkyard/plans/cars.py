@@ -48,9 +48,8 @@ def car_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driving_sessions_of(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Gap sessions per car; events exactly ``gap`` apart share a session
-    (the window gap is widened by one microsecond to make it inclusive)."""
-    sw = F.session_window("ts", f"{gap} 1 microsecond")
+    """Gap sessions per car; events exactly ``gap`` apart share a session."""
+    sw = F.session_window("ts", gap)
     s = events.groupBy("car_id", sw.alias("s")).agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), *summary_aggs())
     return s.select("car_id", "session_start", "session_end", "events", "max_speed", "erraticness",

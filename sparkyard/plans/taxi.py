@@ -207,8 +207,8 @@ def driver_daily_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     before the shuffle, so the busiest driver is folded map-side."""
     fares = src.unique_fares(fares_table(spark, data_dir))
     return (fares.groupBy("driver_id", F.to_date("start_time").alias("day"))
-            .agg(F.count(F.lit(1)).alias("fares"), F.sum("total_fare").alias("total_fare"),
-                 F.sum("tip").alias("tips")))
+            .agg(F.count(F.lit(1)).alias("fares"), _money_sum("total_fare").alias("total_fare"),
+                 _money_sum("tip").alias("tips")))
 
 
 def max_total_fare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -523,7 +523,8 @@ def ongoing_rides_of(latest: DataFrame, as_of: dt.datetime = AS_OF, minutes: int
 
 def ongoing_rides_batch(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
                         minutes: int = ONGOING_MINUTES) -> DataFrame:
-    events = src.ride_events(rides_table(spark, data_dir)).filter(F.col("event_time") <= _ts(as_of))
+    seen = src.with_event_time(rides_table(spark, data_dir)).filter(F.col("event_time") <= _ts(as_of))
+    events = src.ride_events(seen.drop("event_time"))
     return ongoing_rides_of(latest_per_taxi_of(events), as_of, minutes)
 
 

@@ -187,7 +187,8 @@ latest AS (SELECT DISTINCT ON (taxi_id) * FROM events ORDER BY taxi_id, event_ti
 LATEST_PER_TAXI_SQL = Q(RIDE_CTES, LATEST_CTE) + (
     "SELECT taxi_id, ride_id, is_start, event_time, end_lon, end_lat FROM latest")
 
-ONGOING_RIDES_SQL = Q(RIDE_CTES) + """
+ONGOING_RIDES_SQL = Q(RIDE_CTES.replace("FROM taxi_rides)", """FROM taxi_rides
+  WHERE CASE WHEN is_start THEN start_time ELSE end_time END <= TIMESTAMPTZ '2024-03-05 12:00:00+00')""")) + """
 , latest AS (SELECT DISTINCT ON (taxi_id) * FROM events WHERE event_time <= TIMESTAMPTZ '2024-03-05 12:00:00+00'
              ORDER BY taxi_id, event_time DESC, is_start, ride_id)
 SELECT taxi_id, ride_id, start_time,

@@ -74,10 +74,16 @@ def unique_fares(fares: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- number text
 
 def plain_number(x: Column) -> Column:
-    """Shortest decimal text of a number without exponent; null stays null."""
+    """Shortest decimal text of a number without exponent, which reads back to
+    the same number; null stays null."""
     s = x.cast("string")
-    return F.when(s.rlike("[eE]"), F.regexp_replace(
-        F.regexp_replace(x.cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", "")).otherwise(s)
+    sign, digits = F.regexp_extract(s, "^(-?)", 1), F.regexp_replace(F.regexp_extract(s, r"^-?(\d+(?:\.\d+)?)", 1), r"\.0$|\.", "")
+    power = F.regexp_extract(s, r"[eE](-?\d+)$", 1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, F.lit("0"))
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.when(rest == "", whole).otherwise(F.concat(whole, F.lit("."), rest))
+    return F.when(power.isNull(), s).otherwise(F.concat(sign, F.when(power < 0, small).otherwise(large)))
 
 
 def utc_text(ts: Column) -> Column:
@@ -138,10 +144,11 @@ def parse_ride_lines(lines: DataFrame, line_col: str = "payload") -> DataFrame:
     for c in RIDE_COLUMNS + ["event_time"]:
         ok = ok & F.col(c).isNotNull()
     checked = typed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    # raise_error is evaluated only for a bad line and fails the job naming it.
+    # raise_error is evaluated only for a bad line and fails the job naming it. It stands in
+    # a filter, so that it also holds when no column is read.
     guard = F.when(~F.col("_ok"), F.raise_error(F.concat(F.lit("malformed ride line: "), F.col("_line"))))
-    cols = [F.coalesce(guard.cast("bigint"), F.col("ride_id")).alias("ride_id")]
-    cols += [F.col(c) for c in RIDE_COLUMNS[1:] + ["event_time"]]
+    checked = checked.filter(F.coalesce(guard.cast("boolean"), F.lit(True)))
+    cols = [F.col(c) for c in RIDE_COLUMNS + ["event_time"]]
     return checked.select(*cols)
 
 
@@ -176,8 +183,8 @@ def parse_fare_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         ok = ok & F.col(c).isNotNull()
     checked = typed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
     guard = F.when(~F.col("_ok"), F.raise_error(F.concat(F.lit("malformed fare line: "), F.col("_line"))))
-    cols = [F.coalesce(guard.cast("bigint"), F.col("ride_id")).alias("ride_id")]
-    cols += [F.col(c) for c in FARE_COLUMNS[1:]]
+    checked = checked.filter(F.coalesce(guard.cast("boolean"), F.lit(True)))
+    cols = [F.col(c) for c in FARE_COLUMNS]
     return checked.select(*cols, F.col("start_time").alias("event_time"))
 
 

@@ -7,28 +7,14 @@
   idempotent upsert sink: each micro-batch's changed rows are written under
   their batch id (a retried batch overwrites its own folder), and the
   current table is the latest version of each key.
-* :class:`EndMarker` closes a bounded stream: a finite input leaves the last
-  watermark short of its final event times, so outer joins and event-time
-  timeouts would never emit. The marker is one far-future row per side,
-  appended to a second file source after the data is drained; the next run
-  moves the watermark past everything and flushes. Marker rows carry
-  ``_end_marker = true`` and are removed from results.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparkyard.session import shared_dir
-from sparkyard.sources.tables import read_table, read_table_stream
-
-MARKER_COLUMN = "_end_marker"
-MARKER_TIME = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
-
 
 def run_available_now(df: DataFrame, checkpoint: str, sink_dir: str | None = None, mode: str = "append",
                       foreach_batch=None, query_name: str | None = None,
@@ -70,45 +56,12 @@ def versioned_writer(sink_dir: str):
 
 
 def read_latest(spark: SparkSession, sink_dir: str, keys: list[str], schema: StructType) -> DataFrame:
-    """Current table of a versioned sink: the newest row of each key."""
-    try:
-        df = spark.read.parquet(sink_dir)
-    except Exception:
+    """Current table of a versioned sink: the newest row of each key. A sink
+    that no batch has reached is empty; one that can't be read is an error."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(sink_dir)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return spark.createDataFrame([], schema)
+    df = spark.read.parquet(sink_dir)
     cols = [c for c in df.columns if c != "batch"]
     newest = F.max_by(F.struct(*[F.col(c) for c in cols if c not in keys]), F.col("batch"))
     return df.groupBy(*keys).agg(newest.alias("_r")).select(*keys, "_r.*").select(*cols)
-
-
-class EndMarker:
-    """A second, initially empty file source for one table, into which the
-    end-of-stream marker rows are written once the data is drained."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, table: str, marker_rows: list[dict]):
-        self.spark = spark
-        self.schema = read_table(spark, data_dir, table).schema
-        self.dir = shared_dir(spark, f"end_marker_{table}")
-        self.rows = marker_rows
-        self.data_dir = data_dir
-        self.table = table
-        spark.createDataFrame([], self.schema).write.parquet(self.dir)
-
-    def stream(self) -> DataFrame:
-        """The table as a stream, with the marker source unioned in."""
-        data = read_table_stream(self.spark, self.data_dir, self.table).withColumn(MARKER_COLUMN, F.lit(False))
-        marks = self.spark.readStream.schema(self.schema).parquet(self.dir).withColumn(MARKER_COLUMN, F.lit(True))
-        return data.unionByName(marks)
-
-    def close(self) -> None:
-        """Append the marker rows (all other columns null)."""
-        full = [{f.name: r.get(f.name) for f in self.schema.fields} for r in self.rows]
-        self.spark.createDataFrame(full, self.schema).write.mode("append").parquet(self.dir)
-
-
-def ride_markers() -> list[dict]:
-    return [{"is_start": True, "start_time": MARKER_TIME, "end_time": MARKER_TIME, "ingest_time": MARKER_TIME},
-            {"is_start": False, "start_time": MARKER_TIME, "end_time": MARKER_TIME, "ingest_time": MARKER_TIME}]
-
-
-def fare_markers() -> list[dict]:
-    return [{"start_time": MARKER_TIME, "ingest_time": MARKER_TIME}]

@@ -1,16 +1,11 @@
 """Streaming forms of the taxi jobs.
 
 Each job reads ``taxi_rides`` / ``taxi_fares`` as file streams, runs with
-``Trigger.AvailableNow`` and a checkpoint in the shared folder, and returns
-the final result read back from its sink. The column logic is shared with
-the batch forms in :mod:`sparkyard.plans.taxi`, so stream and batch results
-can be compared directly.
-
-Windowed counts run in update mode without a watermark, so every event
-counts however late it arrives (their state is bounded by the number of
-windows and keys, not by rows). Joins that must report missing partners
-use watermarks and an event-time bound so their state is cleaned up, and
-the bounded input is closed with an end marker.
+``Trigger.AvailableNow`` and a checkpoint in the shared folder. Deliveries
+repeat and arrive late without a bound, so every micro-batch updates a table
+that holds the earliest-arrived copy of each event, and a job's result is
+computed from the current tables by the batch form in
+:mod:`sparkyard.plans.taxi`. No row is lost for being late.
 """
 
 from __future__ import annotations
@@ -25,11 +20,11 @@ from sparkyard.functions.times import ride_event_time
 from sparkyard.plans import taxi as batch
 from sparkyard.session import shared_dir
 from sparkyard.sources.tables import read_table, read_table_stream
-from sparkyard.streaming.runner import (MARKER_COLUMN, EndMarker, fare_markers, read_latest, ride_markers,
-                                        run_available_now, versioned_writer)
+from sparkyard.sources import rides as src
+from sparkyard.streaming.runner import read_latest, run_available_now, versioned_writer
 
 STREAM_KINDS = ("rides", "fares")
-DEFAULT_DELAY = "1 hour"
+EVENT_KEYS = {"taxi_rides": ["ride_id", "is_start"], "taxi_fares": ["ride_id"]}
 
 
 def _rides(spark, data_dir) -> DataFrame:
@@ -46,10 +41,24 @@ def _run_to_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(f"{base}/out")
 
 
-def _run_versioned(spark: SparkSession, df: DataFrame, name: str, keys: list[str]) -> DataFrame:
-    base = shared_dir(spark, name)
-    run_available_now(df, f"{base}/checkpoint", mode="update", foreach_batch=versioned_writer(f"{base}/out"))
-    return read_latest(spark, f"{base}/out", keys, StructType(df.schema.fields))
+def current_tables(spark: SparkSession, data_dir: str, job: str, tables: tuple[str, ...] = ("taxi_rides",),
+                   until: dt.datetime | None = None, base: str | None = None, files_per_batch: int | None = None) -> str:
+    """Bring ``job``'s tables of earliest-arrived events up to date with the
+    streams and return the folder that holds them. With ``until``, only events
+    up to that instant enter. A run with an earlier run's ``base`` goes on from
+    its saved position and state."""
+    base = base or shared_dir(spark, job)
+    out = shared_dir(spark, f"{job}_tables")
+    for name in tables:
+        stream = read_table_stream(spark, data_dir, name, files_per_batch)
+        if until is not None:
+            stream = stream.filter(ride_event_time() <= F.lit(until))
+        first = src.earliest_per_key(stream, EVENT_KEYS[name])
+        run_available_now(first, f"{base}/{name}/checkpoint", mode="update",
+                          foreach_batch=versioned_writer(f"{base}/{name}/out"))
+        read_latest(spark, f"{base}/{name}/out", EVENT_KEYS[name], StructType(first.schema.fields)).write.parquet(
+            f"{out}/{name}.parquet")
+    return out
 
 
 # ---------------------------------------------------------------- stateless
@@ -90,13 +99,13 @@ def join_rides_fares_stream(spark: SparkSession, rides: DataFrame, fares: DataFr
 
 
 def join_rides_fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    joined = join_rides_fares_stream(spark, _rides(spark, data_dir), _fares(spark, data_dir))
-    return _run_to_table(spark, joined, "join_rides_fares")
+    return batch.join_rides_fares_batch(spark, current_tables(spark, data_dir, "join_rides_fares", tuple(EVENT_KEYS)))
 
 
 def pending_join_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the ride-fare join with a checkpoint and read the rows buffered
-    in its state as a table: ``side`` is 'ride' or 'fare'."""
+    """Run the ride-fare join with a checkpoint and read from its state the
+    rides and fares that still wait for their partner: ``side`` is 'ride' or
+    'fare'."""
     base = shared_dir(spark, "ride_fare_join")
     joined = join_rides_fares_stream(spark, _rides(spark, data_dir), _fares(spark, data_dir))
     run_available_now(joined, f"{base}/checkpoint", f"{base}/out")
@@ -115,141 +124,60 @@ def read_pending_state(spark: SparkSession, checkpoint: str) -> DataFrame:
              .select(F.lit("fare").alias("side"), F.col("value.ride_id").alias("ride_id"),
                      F.lit(None).cast("timestamp").alias("start_time"), F.lit(None).cast("bigint").alias("taxi_id"),
                      F.col("value.total_fare").alias("total_fare")))
-    return left.unionByName(right)
-
-
-def ride_fare_match_status(spark: SparkSession, data_dir: str, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Full outer stream join of starts and fares on ride_id and equal
-    start time; unmatched rows are emitted once the watermark passes them and
-    routed to their own outputs (``status`` folders of the sink)."""
-    rm = EndMarker(spark, data_dir, "taxi_rides", ride_markers())
-    fm = EndMarker(spark, data_dir, "taxi_fares", fare_markers())
-    starts = (rm.stream().filter("is_start").withWatermark("start_time", delay)
-              .dropDuplicatesWithinWatermark(["ride_id"])
-              .select("ride_id", "start_time", "taxi_id", "passenger_cnt", F.col(MARKER_COLUMN).alias("r_mark")))
-    fares = (fm.stream().withWatermark("start_time", delay).dropDuplicatesWithinWatermark(["ride_id"])
-             .select(F.col("ride_id").alias("f_ride_id"), F.col("start_time").alias("f_start_time"), "total_fare",
-                     F.col(MARKER_COLUMN).alias("f_mark")))
-    cond = F.expr("ride_id = f_ride_id AND start_time >= f_start_time AND start_time <= f_start_time")
-    j = starts.join(fares, cond, "fullOuter")
-    status = (F.when(F.col("ride_id").isNotNull() & F.col("f_ride_id").isNotNull(), "matched")
-              .when(F.col("ride_id").isNotNull() | F.col("r_mark").isNotNull(), "ride_only").otherwise("fare_only"))
-    out = j.select(F.coalesce("ride_id", "f_ride_id").alias("ride_id"),
-                   F.coalesce("start_time", "f_start_time").alias("start_time"), status.alias("status"),
-                   "taxi_id", "passenger_cnt", "total_fare",
-                   (F.coalesce("r_mark", F.lit(False)) | F.coalesce("f_mark", F.lit(False))).alias("_m"))
-    base = shared_dir(spark, "ride_fare_match_status")
-    run_available_now(out, f"{base}/checkpoint", f"{base}/out")
-    rm.close()
-    fm.close()
-    run_available_now(out, f"{base}/checkpoint", f"{base}/out")
-    res = spark.read.schema(out.schema).parquet(f"{base}/out").filter(~F.col("_m")).drop("_m")
-    # Matched pairs, unmatched rides and unmatched fares go to their own folders.
-    res.write.partitionBy("status").parquet(f"{base}/by_status")
-    return res
+    # The state also holds rows that have met their partner.
+    return (left.join(right.select("ride_id"), "ride_id", "left_anti").select(*left.columns)
+            .unionByName(right.join(left.select("ride_id"), "ride_id", "left_anti").select(*left.columns)))
 
 
-# ---------------------------------------------------------------- windows
+def ride_fare_match_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched pairs, and the rides and fares left without a partner; each
+    status is also written to its own folder."""
+    tables = current_tables(spark, data_dir, "ride_fare_match_status", tuple(EVENT_KEYS))
+    out = shared_dir(spark, "ride_fare_match_status_out")
+    result = batch.ride_fare_match_status_batch(spark, tables)
+    result.write.partitionBy("status").parquet(out)
+    return spark.read.parquet(out).select(*result.columns)
 
-def _events(stream: DataFrame) -> DataFrame:
-    return stream.dropDuplicates(["ride_id", "is_start"]).withColumn("event_time", ride_event_time())
 
+# ---------------------------------------------------------------- windows
 
 def rides_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SQL tumbling-window counts over the event stream (update mode)."""
-    view = "ride_events_stream"
-    _events(_rides(spark, data_dir)).createOrReplaceTempView(view)
-    counts = spark.sql(f"""
-        SELECT window(event_time, '1 hour').start AS window_start, is_start, count(*) AS rides
-        FROM {view} GROUP BY window(event_time, '1 hour'), is_start""")
-    return _run_versioned(spark, counts, "rides_per_hour", ["window_start", "is_start"])
-
-
-def _hourly_tips_table(spark, data_dir) -> DataFrame:
-    fares = _fares(spark, data_dir).dropDuplicates(["ride_id"])
-    return _run_versioned(spark, batch.hourly_tips_of(fares), "hourly_tips", ["window_end", "driver_id"])
+    return batch.rides_per_hour_batch(spark, current_tables(spark, data_dir, "rides_per_hour"))
 
 
 def hourly_tips(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _hourly_tips_table(spark, data_dir)
-    return t.select("window_end", "driver_id", F.col("tips_exact").cast("double").alias("tips"))
+    return batch.hourly_tips_batch(spark, current_tables(spark, data_dir, "hourly_tips", ("taxi_fares",)))
 
 
 def hourly_top_driver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top driver per hour, answered from the maintained hourly-tips table."""
-    return batch.hourly_top_driver_of(_hourly_tips_table(spark, data_dir))
+    return batch.hourly_top_driver_batch(spark, current_tables(spark, data_dir, "hourly_top_driver", ("taxi_fares",)))
 
 
-def popular_places(spark: SparkSession, data_dir: str, threshold: int = batch.POPULAR_THRESHOLD) -> DataFrame:
-    counts = batch.popular_counts(_events(_rides(spark, data_dir)))
-    flat = counts.select(F.col("w.start").alias("ws"), F.col("w.end").alias("we"), "cell", "is_start", "popularity")
-    table = _run_versioned(spark, flat, "popular_places", ["ws", "we", "cell", "is_start"])
-    return batch.popular_places_of(table.select(F.struct(F.col("ws").alias("start"), F.col("we").alias("end")).alias("w"),
-                                                "cell", "is_start", "popularity"), threshold)
+def popular_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.popular_places_batch(spark, current_tables(spark, data_dir, "popular_places"))
 
 
 # ---------------------------------------------------------------- long rides
 
-def long_ride_alert_stream(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Left outer join of STARTs with their END within two hours of event
-    time; a START left unmatched when the watermark passes start + 2 h is an
-    alert. An END may arrive before its START."""
-    ev = events.withColumn("event_time", ride_event_time()).withWatermark("event_time", delay)
-    # Each side drops repeated deliveries by ride_id; hashed by ride_id, the
-    # deduplicated sides are already placed for the join (no second shuffle).
-    starts = (ev.filter("is_start").dropDuplicatesWithinWatermark(["ride_id"])
-              .select("ride_id", "taxi_id", "driver_id", "start_time",
-                      F.col("event_time").alias("s_time"), F.col(MARKER_COLUMN).alias("_m")))
-    ends = (ev.filter(~F.col("is_start")).dropDuplicatesWithinWatermark(["ride_id"])
-            .select(F.col("ride_id").alias("e_ride_id"), F.col("event_time").alias("e_time")))
-    cond = F.expr("ride_id = e_ride_id AND e_time >= s_time - INTERVAL 2 HOURS AND e_time <= s_time + INTERVAL 2 HOURS")
-    j = starts.join(ends, cond, "leftOuter")
-    return j.filter(F.col("e_ride_id").isNull()).select("ride_id", "taxi_id", "driver_id", "start_time", "_m")
-
-
-def _long_ride_job(spark: SparkSession, data_dir: str, base: str, restarts: int = 0) -> DataFrame:
-    marker = EndMarker(spark, data_dir, "taxi_rides", ride_markers())
-    alerts = long_ride_alert_stream(marker.stream())
-    for _ in range(1 + restarts):
-        run_available_now(alerts, f"{base}/checkpoint", f"{base}/out")
-    marker.close()
-    run_available_now(alerts, f"{base}/checkpoint", f"{base}/out")
-    return spark.read.schema(alerts.schema).parquet(f"{base}/out").filter(~F.col("_m")).drop("_m")
-
-
 def long_ride_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _long_ride_job(spark, data_dir, shared_dir(spark, "long_ride_alerts"))
+    return batch.long_ride_alerts_batch(spark, current_tables(spark, data_dir, "long_ride_alerts"))
 
 
-def resumable_long_ride_alerts(spark: SparkSession, data_dir: str, restarts: int = 2) -> DataFrame:
-    """The long-ride job stopped and restarted from its checkpoint; the
-    Parquet file sink commits each batch once, so the union of all runs has
+def resumable_long_ride_alerts(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """The long-ride job read in several micro-batches. Given the ``base``
+    folder of a stopped run, it reads only what has arrived since and returns
     every alert exactly once."""
-    return _long_ride_job(spark, data_dir, shared_dir(spark, "resumable_long_ride_alerts"), restarts)
+    return batch.long_ride_alerts_batch(spark, current_tables(
+        spark, data_dir, "resumable_long_ride_alerts", base=base, files_per_batch=1))
 
 
 # ---------------------------------------------------------------- per-taxi table
 
-def latest_per_taxi_table(spark: SparkSession, events_stream: DataFrame, name: str,
-                          as_of: dt.datetime | None = None) -> DataFrame:
-    """Per-taxi latest-event table, upserted every micro-batch. Repeated
-    deliveries of an event are dropped first (the first arrival counts);
-    with ``as_of``, only events up to that instant enter the table."""
-    ev = _events(events_stream)
-    if as_of is not None:
-        ev = ev.filter(F.col("event_time") <= F.lit(as_of))
-    latest = batch.latest_per_taxi_of(ev)
-    return _run_versioned(spark, latest, name, ["taxi_id"])
-
-
 def latest_per_taxi(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = latest_per_taxi_table(spark, _rides(spark, data_dir), "latest_per_taxi")
-    return t.select("taxi_id", "ride_id", "is_start", "event_time", "end_lon", "end_lat")
+    return batch.latest_per_taxi_batch(spark, current_tables(spark, data_dir, "latest_per_taxi"))
 
 
 def ongoing_rides(spark: SparkSession, data_dir: str, as_of: dt.datetime = batch.AS_OF,
                   minutes: int = batch.ONGOING_MINUTES) -> DataFrame:
-    """Answered from the per-taxi latest-event table maintained over the
-    events up to ``as_of``."""
-    table = latest_per_taxi_table(spark, _rides(spark, data_dir), "ongoing_rides", as_of)
-    return batch.ongoing_rides_of(table, as_of, minutes)
+    """Answered from the events up to ``as_of``."""
+    return batch.ongoing_rides_batch(spark, current_tables(spark, data_dir, "ongoing_rides", until=as_of), as_of, minutes)

@@ -15,6 +15,7 @@ from sparkyard.operators import linalg
 from sparkyard.plans import bikeshare, taxi
 from sparkyard.plans.taxi_sql import RIDE_CTES, ALL_IN_BOX, Q, gx, gy
 from sparkyard.sources import rides as src
+from sparkyard.sources import rides as rides_source
 from sparkyard.streaming import taxi as taxi_stream
 
 
@@ -151,9 +152,45 @@ def test_pending_join_state_holds_buffered_rides_and_fares(spark, tiny_dir):
     con = duck(tiny_dir)
     starts = {r[0] for r in con.execute("SELECT DISTINCT ride_id FROM taxi_rides WHERE is_start").fetchall()}
     fare_ids = {r[0] for r in con.execute("SELECT DISTINCT ride_id FROM taxi_fares").fetchall()}
-    # Without a watermark the inner join keeps every row of both sides.
-    assert rides == starts
-    assert fares == fare_ids
+    assert rides == starts - fare_ids
+    assert fares == fare_ids - starts
+    assert rides and fares
+
+
+def test_a_stopped_stream_goes_on_with_unread_files(spark, odd_dir, tmp_path):
+    table = spark.read.parquet(f"{odd_dir}/taxi_rides.parquet")
+    folder, base = str(tmp_path / "taxi_rides.parquet"), str(tmp_path / "run")
+    for part in table.randomSplit([0.4, 0.3, 0.3], seed=1):
+        part.coalesce(1).write.mode("append").parquet(folder)
+        got = taxi_stream.resumable_long_ride_alerts(spark, str(tmp_path), base).collect()
+    want = taxi.long_ride_alerts_batch(spark, odd_dir).collect()
+    assert want and sorted(map(str, got)) == sorted(map(str, want))
+
+
+def test_numbers_read_back_from_their_text(spark):
+    numbers = [1.2345678901234567e-4, -3e-9, 1.5, 0.0, 12345678.9, -1e22, 1.7976931348623157e308, 5e-324, None]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(numbers)], "i int, x double")
+    texts = [r[0] for r in rows.orderBy("i").select(rides_source.plain_number(rows.x)).collect()]
+    assert [None if t is None else float(t) for t in texts] == numbers
+    assert not any("e" in t.lower() for t in texts if t)
+
+
+def test_a_damaged_sink_is_an_error(spark, tmp_path):
+    from sparkyard.streaming.runner import read_latest
+
+    schema = spark.range(1).schema
+    assert read_latest(spark, str(tmp_path / "none"), ["id"], schema).count() == 0
+    (tmp_path / "batch=0").mkdir()
+    (tmp_path / "batch=0" / "part-0.parquet").write_text("damaged on purpose for the test")
+    with pytest.raises(Exception):
+        read_latest(spark, str(tmp_path), ["id"], schema).count()
+
+
+@pytest.mark.parametrize("parse", [rides_source.parse_ride_lines, rides_source.parse_fare_lines])
+def test_a_malformed_line_stops_a_mere_count(spark, parse):
+    lines = spark.createDataFrame([("1,broken",)], "text string")  # made up
+    with pytest.raises(Exception, match="malformed"):
+        parse(lines, "text").count()
 
 
 def test_hex_cells_one_per_station_and_shared_by_equal_positions(spark, odd_dir):
@@ -166,6 +203,13 @@ def test_hex_cells_one_per_station_and_shared_by_equal_positions(spark, odd_dir)
     assert all(len(c) == 1 for c in by_pos.values())
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bad_lines_do_not_change_inferred_types(spark, tiny_dir, folder):
+    types = dict(bikeshare.trip_csv_inferred(spark, os.path.join(os.path.dirname(tiny_dir), folder)).dtypes)
+    assert types["start_date"] == types["end_date"] == "timestamp"
+    assert types["duration"] == types["bike_id"] == "int"
+
+
 def test_trip_csv_inferred_reads_every_data_line(spark, tiny_dir):
     df = bikeshare.trip_csv_inferred(spark, tiny_dir)
     types = dict(df.dtypes)
