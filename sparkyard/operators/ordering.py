@@ -10,11 +10,14 @@ the per-bucket counts, a small table, need a single ordered pass.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkyard.session import shared_dir
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
@@ -40,6 +43,39 @@ def bucketed_row_number(df: DataFrame, order: list[Column], bucket: Column,
                          (F.col("_o._offset") + F.col("_within")).cast("bigint").alias(name))
 
 
+def ranked_rows(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
+    """Add ``name``: the 1-based position of each row in ``order`` over all
+    rows. Rows are dealt into sorted ranges of the whole order, so a value
+    that many rows share is split by the columns after it. The ranges are
+    stored once, which fixes them; each position is the place in its range
+    plus the sizes of the ranges before."""
+    spark = df.sparkSession
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    ranges = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_range", F.spark_partition_id()).withColumn("_place", place))
+    path = shared_dir(spark, "ranked_rows")
+    ranges.write.parquet(path)
+    ranges = spark.read.schema(ranges.schema).parquet(path)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return ranges.join(offsets, "_range").select(
+        *df.columns, (F.col("_offset") + F.col("_place") + 1).cast("bigint").alias(name))
+
+
+def values_at_ranks(df: DataFrame, keys: list[str], value: str, bucket: Column,
+                    ranks: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """Per key, the exact values at some ranks of its non-null ``value``s in
+    ascending order. ``ranks`` maps a result column to its 1-based rank, given
+    the key's number of values. Equal values are counted before anything is
+    sorted, so no key is held whole in one task."""
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows"))
+    running = bucketed_running_sum(counts, [F.col(value)], bucket, F.col("_rows"), "_upto", keys)
+    totals = counts.groupBy(*keys).agg(F.sum("_rows").alias("_total"))
+    return running.join(totals, keys).groupBy(*keys).agg(*[
+        F.min(F.when(F.col("_upto") >= rank(F.col("_total")), F.col(value))).alias(name) for name, rank in ranks.items()])
+
+
 def bucketed_running_sum(df: DataFrame, order: list[Column], bucket: Column, value: Column,
                          name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Add ``name``: the running sum of ``value`` up to and including each

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sparkyard.functions import geo
 from sparkyard.operators import linalg, relational
 from sparkyard.operators.aggregates import aggregate_with_combiner, reduce_groups
-from sparkyard.operators.ordering import bucketed_row_number, bucketed_running_sum
+from sparkyard.operators.ordering import bucketed_row_number, bucketed_running_sum, ranked_rows
 from sparkyard.operators.spatial import farthest_pair
 from sparkyard.session import shared_dir
 from sparkyard.sources import bikeshare as src
@@ -50,13 +50,9 @@ def _day_bucket(ts: Column) -> Column:
 
 def _rank_by(df: DataFrame, value: str, ties: list[str], name: str = "rank",
              descending: bool = True) -> DataFrame:
-    """Rank rows by ``value`` (then ``ties`` ascending) without a single-task
-    sort: buckets are the value's binary exponent, which orders rows too."""
-    v = F.col(value).cast("double")
-    expo = F.when(v > 0, F.floor(F.log2(v))).when(v < 0, -F.floor(F.log2(-v)) - 2000).otherwise(-1000)
-    bucket = -expo if descending else expo
+    """Rank rows by ``value``, then by ``ties`` ascending."""
     order = [F.desc(value) if descending else F.asc(value)] + [F.asc(c) for c in ties]
-    out = bucketed_row_number(df, order, bucket, name)
+    out = ranked_rows(df, order, name)
     return out.withColumn(name, F.col(name).cast("int"))
 
 
@@ -266,24 +262,46 @@ def top_stations_by_mean_duration(spark: SparkSession, data_dir: str, k: int = 1
                       .cast("int").alias("rank"), "start_station_name", "mean_duration")
 
 
-def station_duration_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean duration per start station name with rank (rows returned)."""
-    means = avg_duration_by_station_of(_trips(spark, data_dir))
-    ranked = _rank_by(means, "mean_duration", ["start_station_name"])
-    return ranked.select("rank", "start_station_name", "mean_duration")
-
-
-def run_station_duration_job(spark: SparkSession, trip_path: str, means_dir: str, first_dir: str) -> DataFrame:
-    """Non-interactive station report: one text line per station with its
-    rank and mean duration, and each station's first trip as CSV text."""
-    trips = src.trip_rows(spark.read.parquet(trip_path))
-    ranked = _rank_by(avg_duration_by_station_of(trips), "mean_duration", ["start_station_name"])
-    (ranked.select(F.to_csv(F.struct("rank", "start_station_name", "mean_duration")).alias("value"))
-     .write.mode("overwrite").text(means_dir))
+def station_duration_job(trip_lines: DataFrame, means_dir: str, first_dir: str) -> DataFrame:
+    """Write one text line per start station with its rank and mean duration,
+    and each station's first trip as CSV text; return the ranked means."""
+    trips = src.trip_rows(trip_lines)
+    ranked = _rank_by(avg_duration_by_station_of(trips), "mean_duration", ["start_station_name"]).select(
+        "rank", "start_station_name", "mean_duration")
+    ranked.select(F.to_csv(F.struct(*ranked.columns)).alias("value")).write.mode("overwrite").text(means_dir)
     first = first_trip_per_station_of(trips)
     (first.select(F.to_csv(F.struct(*[F.col(c).cast("string") for c in first.columns])).alias("value"))
      .write.mode("overwrite").text(first_dir))
-    return ranked.select("rank", "start_station_name", "mean_duration")
+    return ranked
+
+
+def station_duration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean duration per start station name with rank; means and first trips
+    are also written as text below the shared folder."""
+    out = shared_dir(spark, "station_duration_report")
+    return station_duration_job(_trip_lines(spark, data_dir), f"{out}/means", f"{out}/first_trips")
+
+
+def bike_relocations_of(parsed: DataFrame) -> DataFrame:
+    """Moves between the end of a bike's trip and the start of its next one,
+    per pair of stations. Each trip leaves its end station at the place of the
+    bike's next trip, where both meet without a self-join."""
+    trips = parsed.filter("ok").groupBy(
+        "text", "bike_id", "start_date", "trip_id", "start_station_id", "end_station_id").agg(F.min("line_id").alias("line_id"))
+    placed = bucketed_row_number(trips, [F.col("start_date"), F.col("trip_id"), F.col("line_id")],
+                                 _day_bucket(F.col("start_date")), "pos", ["bike_id"])
+    none = F.lit(None).cast("int")
+    ends = F.array(F.struct(F.col("pos").alias("pos"), none.alias("left_at"), F.col("start_station_id").alias("found_at")),
+                   F.struct((F.col("pos") + 1).alias("pos"), F.col("end_station_id").alias("left_at"), none.alias("found_at")))
+    between = placed.select("bike_id", F.inline(ends)).groupBy("bike_id", "pos").agg(
+        F.max("left_at").alias("from_station_id"), F.max("found_at").alias("to_station_id"))
+    return between.filter("from_station_id <> to_station_id").groupBy("from_station_id", "to_station_id").agg(
+        F.count(F.lit(1)).alias("moves"), F.count_distinct("bike_id").alias("bikes"))
+
+
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes moved between stations without a recorded trip."""
+    return bike_relocations_of(src.parse_trip_lines(_trip_lines(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- joins with stations

@@ -260,7 +260,15 @@ SELECT station_id, hour, sum(d) AS departures, sum(a) AS arrivals, sum(d) - sum(
   SELECT end_station_id, date_trunc('hour', end_date), 0, 1 FROM trips)
 GROUP BY station_id, hour"""
 
+BIKE_RELOCATIONS_SQL = _with(TRIP_CTES) + """
+, once AS (SELECT DISTINCT ON (text) * FROM trip_lines ORDER BY text, line_id),
+walked AS (SELECT bike_id, start_station_id AS t,
+                  lag(end_station_id) OVER (PARTITION BY bike_id ORDER BY start_date, trip_id, line_id) AS f FROM once)
+SELECT f AS from_station_id, t AS to_station_id, count(*) AS moves, count(DISTINCT bike_id) AS bikes
+FROM walked WHERE f <> t GROUP BY 1, 2"""
+
 REFERENCE_SQL = {
+    "bike_relocations": BIKE_RELOCATIONS_SQL,
     "station_net_flow_by_hour": STATION_NET_FLOW_BY_HOUR_SQL,
     "trip_quarantine": TRIP_QUARANTINE_SQL,
     "station_quarantine": STATION_QUARANTINE_SQL,

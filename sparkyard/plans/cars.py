@@ -86,6 +86,14 @@ def bounded_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments_of(src.unique_car_events(_lines(spark, data_dir)), need_stop_before=True)
 
 
+def driving_segments_per_car_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and mean length (in events) of the stop-delimited segments of
+    each car, by the UTC hour in which a segment begins."""
+    hour = F.date_trunc("hour", "segment_start").alias("window_start")
+    return stop_segments(spark, data_dir).groupBy("car_id", hour).agg(
+        F.count(F.lit(1)).alias("segments"), F.avg("events").alias("mean_length"))
+
+
 def car_event_sort(spark: SparkSession, data_dir: str, delay_s: int = SORT_DELAY_S) -> DataFrame:
     """Per-car time order of the lines that were not late on arrival; a line
     is late when its time is more than ``delay_s`` below the largest time of

@@ -58,6 +58,10 @@ SELECT *, {LABEL} AS label FROM segs"""
 STOP_SEGMENTS_SQL = _segments(False)
 BOUNDED_SEGMENTS_SQL = _segments(True)
 
+DRIVING_SEGMENTS_PER_CAR_HOUR_SQL = f"""
+SELECT car_id, date_trunc('hour', segment_start) AS window_start, count(*) AS segments, avg(events) AS mean_length
+FROM ({STOP_SEGMENTS_SQL}) GROUP BY 1, 2"""
+
 CAR_EVENT_SORT_SQL = _with(CAR_CTES) + """
 , tagged AS (SELECT *, max(ts) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
              FROM car_lines)
@@ -96,6 +100,7 @@ REFERENCE_SQL = {
     "driving_sessions": DRIVING_SESSIONS_SQL,
     "stop_segments": STOP_SEGMENTS_SQL,
     "bounded_segments": BOUNDED_SEGMENTS_SQL,
+    "driving_segments_per_car_hour": DRIVING_SEGMENTS_PER_CAR_HOUR_SQL,
     "car_event_sort": CAR_EVENT_SORT_SQL,
     "car_events_per_second": CAR_EVENTS_PER_SECOND_SQL,
     "asof_profile_join": ASOF_PROFILE_JOIN_SQL,

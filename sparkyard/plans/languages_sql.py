@@ -139,7 +139,19 @@ SELECT count(*) AS dropped_rows FROM post_rows r
 WHERE r.line_id NOT IN (SELECT t.line_id FROM post_typed t
                         WHERE t.id IS NOT NULL AND t.post_type_id IS NOT NULL AND t.creation_date IS NOT NULL)"""
 
+FIRST_POST_CTES = POST_CTES.replace("FROM post_typed WHERE", """, parent_id
+  FROM (SELECT DISTINCT ON (id) * FROM post_typed WHERE post_type_id IS NOT NULL AND creation_date IS NOT NULL
+        ORDER BY id, line_id) WHERE""")
+
+LANGUAGE_ANSWER_REPORT_SQL = _with(FIRST_POST_CTES, ALIAS_CTES, MATCHES) + """
+, waits AS (SELECT q.id, min(epoch_us(a.creation_date) - epoch_us(q.creation_date)) / 3.6e9 AS hours
+            FROM posts q JOIN posts a ON a.parent_id = q.id AND a.creation_date >= q.creation_date
+            WHERE q.post_type_id = 1 AND a.post_type_id = 2 GROUP BY 1)
+SELECT year, language, count(*) AS questions, count(hours) AS answered, median(hours) AS median_hours
+FROM matches LEFT JOIN waits USING (id) GROUP BY 1, 2"""
+
 REFERENCE_SQL = {
+    "language_answer_report": LANGUAGE_ANSWER_REPORT_SQL,
     "dropped_posts": DROPPED_POSTS_SQL,
     "ingest_posts": INGEST_POSTS_SQL,
     "posts_xml_to_parquet": POSTS_XML_TO_PARQUET_SQL,

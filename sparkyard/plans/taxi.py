@@ -22,7 +22,7 @@ from pyspark.sql.observation import Observation
 from sparkyard.functions import geo
 from sparkyard.functions.times import elapsed_ms
 from sparkyard.operators import relational
-from sparkyard.operators.ordering import bucketed_row_number, bucketed_running_sums, prior_max
+from sparkyard.operators.ordering import bucketed_row_number, bucketed_running_sums, prior_max, ranked_rows, values_at_ranks
 from sparkyard.session import shared_dir
 from sparkyard.sources import rides as src
 from sparkyard.sources.tables import read_table
@@ -238,31 +238,24 @@ def fare_net_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fares_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total order of fares by total_fare descending (nulls last), ride_id,
-    ingest_time; numbered in parallel per whole-unit fare bucket."""
+    """Total order of fares by total_fare descending (nulls last), ride_id, ingest_time."""
     f = fares_table(spark, data_dir).select("ride_id", "total_fare", "ingest_time")
-    t = F.col("total_fare")
-    bucket = (F.when(t.isNull(), F.lit(4e18)).when(F.isnan(t), F.lit(-4e18))
-              .otherwise(-F.floor(F.least(F.greatest(t, F.lit(-1e18)), F.lit(1e18)))))
-    order = [F.desc_nulls_last("total_fare"), F.asc("ride_id"), F.asc("ingest_time")]
-    out = bucketed_row_number(f, order, bucket.cast("double"), "pos")
-    return out.select("pos", "ride_id", "total_fare", "ingest_time")
+    return ranked_rows(f, [F.desc_nulls_last("total_fare"), F.asc("ride_id"), F.asc("ingest_time")]).select(
+        "pos", "ride_id", "total_fare", "ingest_time")
 
 
 def fare_range_buckets(spark: SparkSession, data_dir: str, lo: float = 0.0, hi: float = 100.0,
                        n: int = 10) -> DataFrame:
     """Equal-width range buckets of total_fare (upper bounds inclusive, out
-    of range values clamped to the end buckets), each numbered in order.
-    Numbering inside a bucket is split further by cent ranges, so a crowded
-    bucket is not one task."""
+    of range values clamped to the end buckets), each numbered in order. Fares
+    are sorted as a whole; a bucket's numbers start where it does."""
     width = (hi - lo) / n
     f = fares_table(spark, data_dir).filter(F.col("total_fare").isNotNull() & ~F.isnan("total_fare"))
     b = F.ceil((F.col("total_fare") - lo) / width) - 1
-    f = f.withColumn("bucket", F.least(F.greatest(b, F.lit(0)), F.lit(n - 1)).cast("int"))
-    sub = F.floor(F.least(F.greatest(F.col("total_fare"), F.lit(-1e15)), F.lit(1e15)) * 10)
-    out = bucketed_row_number(f, [F.col("total_fare"), F.col("ride_id"), F.col("ingest_time")], sub, "pos",
-                              ["bucket"])
-    return out.select("bucket", "pos", "ride_id", "total_fare")
+    f = f.select(F.least(F.greatest(b, F.lit(0)), F.lit(n - 1)).cast("int").alias("bucket"), "ride_id", "total_fare", "ingest_time")
+    out = ranked_rows(f, [F.asc("total_fare"), F.asc("ride_id"), F.asc("ingest_time")])
+    starts = out.groupBy("bucket").agg(F.min("pos").alias("first"))
+    return out.join(starts, "bucket").select("bucket", (F.col("pos") - F.col("first") + 1).alias("pos"), "ride_id", "total_fare")
 
 
 def large_fares(spark: SparkSession, data_dir: str, above: float = 50.0) -> DataFrame:
@@ -438,17 +431,17 @@ def tag_lateness(rides: DataFrame, delay_s: int = LATE_DELAY_S) -> DataFrame:
     return tagged.withColumn("status", F.when(late, "late").otherwise("on_time")).drop("_arrival", "_et", "_wm")
 
 
-def route_late_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    tagged = tag_lateness(rides_table(spark, data_dir))
-    return tagged.select("ride_id", "is_start", "event_time", "ingest_time", "status")
+def split_late_rides(rides: DataFrame, out_dir: str) -> DataFrame:
+    """Write on-time rows to ``status=on_time`` and late rows to a side output,
+    ``status=late``, below ``out_dir``, and return both read back."""
+    tagged = tag_lateness(rides)
+    tagged.write.partitionBy("status").parquet(out_dir)
+    return rides.sparkSession.read.schema(tagged.schema).parquet(out_dir)
 
 
-def write_late_side_output(spark: SparkSession, rides: DataFrame, on_time_dir: str, late_dir: str) -> None:
-    """Split the tagged stream: on-time rows to one folder, late rows to a side output."""
-    tagged = tag_lateness(rides).cache()
-    tagged.filter("status = 'on_time'").write.mode("overwrite").parquet(on_time_dir)
-    tagged.filter("status = 'late'").write.mode("overwrite").parquet(late_dir)
-    tagged.unpersist()
+def route_late_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    routed = split_late_rides(rides_table(spark, data_dir), shared_dir(spark, "routed_rides"))
+    return routed.select("ride_id", "is_start", "event_time", "ingest_time", "status")
 
 
 def late_ride_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -606,3 +599,40 @@ def trip_events_in_order(raw_trips: DataFrame) -> DataFrame:
     order = [F.asc("event_time"), F.asc("ride_id"), F.desc("is_start")]
     out = bucketed_row_number(events, order, _minute(F.col("event_time")), "seq")
     return out.select("seq", "ride_id", "is_start", "event_time", "start_time", "end_time", "taxi_id", "driver_id")
+
+
+# ---------------------------------------------------------------- waits and use of the fleet
+
+def fare_match_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour of arrival, how many ride starts get a fare and how long
+    they wait for it (0 if the fare is there first): mean, 99th percentile
+    and maximum in seconds."""
+    first = F.min("ingest_time")
+    rides = rides_table(spark, data_dir).filter("is_start").groupBy("ride_id").agg(first.alias("ride_in"))
+    fares = fares_table(spark, data_dir).groupBy("ride_id").agg(first.alias("fare_in"))
+    wait = F.unix_micros("fare_in") - F.unix_micros("ride_in")
+    waits = rides.join(fares, "ride_id", "left").select(
+        F.date_trunc("hour", "ride_in").alias("window_start"),
+        F.when(wait.isNotNull(), F.greatest(wait, F.lit(0))).alias("wait"))
+    hours = waits.groupBy("window_start").agg(
+        F.count("wait").alias("matched"), F.count_if(F.col("wait").isNull()).alias("unmatched"),
+        (F.avg("wait") / 1e6).alias("mean_wait"), (F.max("wait") / 1e6).alias("max_wait"))
+    high = values_at_ranks(waits, ["window_start"], "wait", F.floor(F.col("wait") / 1_000_000),
+                           {"p99": lambda n: F.ceil(n * 99 / 100)})
+    return hours.join(high, "window_start", "left").select(
+        "window_start", "matched", "unmatched", "mean_wait", (F.col("p99") / 1e6).alias("p99_wait"), "max_wait")
+
+
+def taxi_busy_time_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds of each UTC hour in which a taxi is on a ride. Overlapping
+    rides count once; a ride adds to every hour that it touches."""
+    hour = 3_600_000_000
+    rides = src.ride_ends(rides_table(spark, data_dir)).filter("end_time > start_time").select(
+        "taxi_id", F.unix_micros("start_time").alias("a"), F.unix_micros("end_time").alias("b"))
+    touched = F.sequence(F.floor(F.col("a") / hour), F.floor((F.col("b") - 1) / hour))
+    parts = rides.withColumn("h", F.explode(touched)).select(
+        "taxi_id", "h", F.greatest("a", F.col("h") * hour).alias("a"), F.least("b", (F.col("h") + 1) * hour).alias("b"))
+    earlier = Window.partitionBy("taxi_id", "h").orderBy("a", "b").rowsBetween(Window.unboundedPreceding, -1)
+    fresh = F.greatest(F.col("b") - F.greatest("a", F.max("b").over(earlier)), F.lit(0))
+    return parts.withColumn("busy", fresh).groupBy("taxi_id", "h").agg((F.sum("busy") / 1e6).alias("busy_seconds")).select(
+        "taxi_id", F.timestamp_micros(F.col("h") * hour).alias("window_start"), "busy_seconds")

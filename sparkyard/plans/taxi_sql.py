@@ -318,7 +318,30 @@ DRIVER_DAILY_EARNINGS_SQL = Q(RIDE_CTES) + """
 SELECT driver_id, CAST(start_time AS DATE) AS day, count(*) AS fares, sum(total_fare) AS total_fare, sum(tip) AS tips
 FROM fares GROUP BY driver_id, CAST(start_time AS DATE)"""
 
+FARE_MATCH_LATENCY_SQL = Q(RIDE_CTES) + """
+, waits AS (SELECT date_trunc('hour', s.ingest_time) AS window_start,
+                   greatest(epoch_us(f.ingest_time) - epoch_us(s.ingest_time), 0) / 1e6 AS w, f.ride_id AS found
+            FROM starts s LEFT JOIN fares f USING (ride_id))
+SELECT window_start, count(found) AS matched, count(*) - count(found) AS unmatched,
+       avg(w) FILTER (WHERE found IS NOT NULL) AS mean_wait,
+       quantile_disc(w, 0.99) FILTER (WHERE found IS NOT NULL) AS p99_wait,
+       max(w) FILTER (WHERE found IS NOT NULL) AS max_wait
+FROM waits GROUP BY 1"""
+
+TAXI_BUSY_TIME_BY_HOUR_SQL = Q(RIDE_CTES) + """
+, busy AS (SELECT taxi_id, epoch_us(start_time) AS a, epoch_us(end_time) AS b FROM ends WHERE end_time > start_time),
+marked AS (SELECT *, coalesce(a > max(b) OVER (PARTITION BY taxi_id ORDER BY a, b
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS fresh FROM busy),
+numbered AS (SELECT *, count_if(fresh) OVER (PARTITION BY taxi_id ORDER BY a, b ROWS UNBOUNDED PRECEDING) AS g FROM marked),
+islands AS (SELECT taxi_id, min(a) AS a, max(b) AS b FROM numbered GROUP BY taxi_id, g),
+hours AS (SELECT *, unnest(range(a // 3600000000, (b - 1) // 3600000000 + 1)) AS h FROM islands)
+SELECT taxi_id, make_timestamptz(h * 3600000000) AS window_start,
+       sum(least(b, (h + 1) * 3600000000) - greatest(a, h * 3600000000)) / 1e6 AS busy_seconds
+FROM hours GROUP BY 1, 2"""
+
 REFERENCE_SQL = {
+    "fare_match_latency": FARE_MATCH_LATENCY_SQL,
+    "taxi_busy_time_by_hour": TAXI_BUSY_TIME_BY_HOUR_SQL,
     "driver_daily_earnings": DRIVER_DAILY_EARNINGS_SQL,
     "max_total_fare": MAX_TOTAL_FARE_SQL,
     "mean_tip": MEAN_TIP_SQL,

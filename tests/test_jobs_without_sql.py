@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import duck, rows_of_spark
-from sparkyard.operators import linalg
+from sparkyard.operators import linalg, ordering
 from sparkyard.plans import bikeshare, taxi
 from sparkyard.plans.taxi_sql import RIDE_CTES, ALL_IN_BOX, Q, gx, gy
 from sparkyard.sources import rides as src
@@ -230,3 +230,28 @@ def test_malformed_messages_stop_the_job_naming_the_line(spark, parser, line):
     df = spark.createDataFrame([(line,)], f"{col} string")
     with pytest.raises(Exception, match="malformed .* line: " + line[:10]):
         getattr(src, parser)(df).collect()
+
+
+# ---------------------------------------------------------------- second outputs
+
+def test_station_report_writes_means_and_first_trips_as_text(spark, odd_dir, tmp_path):
+    lines = spark.read.parquet(f"{odd_dir}/trip_csv.parquet")
+    ranked = bikeshare.station_duration_job(lines, f"{tmp_path}/means", f"{tmp_path}/first")
+    ranks = [int(r.value.split(",")[0]) for r in spark.read.text(f"{tmp_path}/means").collect()]
+    assert sorted(ranks) == list(range(1, ranked.count() + 1)) and ranks
+    assert spark.read.text(f"{tmp_path}/first").count() == len(ranks)
+
+
+def test_late_rides_go_to_a_side_output(spark, odd_dir, tmp_path):
+    rides = spark.read.parquet(f"{odd_dir}/taxi_rides.parquet")
+    routed = taxi.split_late_rides(rides, f"{tmp_path}/out")
+    late = spark.read.parquet(f"{tmp_path}/out/status=late")
+    assert routed.count() == rides.count()
+    assert 0 < late.count() == routed.filter("status = 'late'").count()
+
+
+def test_ranked_rows_splits_a_value_that_all_rows_share(spark):
+    rows = spark.range(1000).select(F.lit(7).alias("fare"), (F.lit(1000) - F.col("id")).alias("ride"))
+    got = ordering.ranked_rows(rows.repartition(5), [F.desc("fare"), F.asc("ride")]).collect()
+    assert sorted((r.pos, r.ride) for r in got) == [(i, i) for i in range(1, 1001)]
+    assert ordering.ranked_rows(rows.limit(0), [F.asc("ride")]).count() == 0
