@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkyard.session import shared_dir
+from sparkyard.session import stored
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
@@ -49,13 +49,9 @@ def ranked_rows(df: DataFrame, order: list[Column], name: str = "pos") -> DataFr
     that many rows share is split by the columns after it. The ranges are
     stored once, which fixes them; each position is the place in its range
     plus the sizes of the ranges before."""
-    spark = df.sparkSession
     place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    ranges = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn("_range", F.spark_partition_id()).withColumn("_place", place))
-    path = shared_dir(spark, "ranked_rows")
-    ranges.write.parquet(path)
-    ranges = spark.read.schema(ranges.schema).parquet(path)
+    ranges = stored(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                    .withColumn("_range", F.spark_partition_id()).withColumn("_place", place), "ranked_rows")
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
         "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))

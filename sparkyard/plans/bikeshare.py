@@ -22,7 +22,7 @@ from sparkyard.operators import linalg, relational
 from sparkyard.operators.aggregates import aggregate_with_combiner, reduce_groups
 from sparkyard.operators.ordering import bucketed_row_number, bucketed_running_sum, ranked_rows
 from sparkyard.operators.spatial import farthest_pair
-from sparkyard.session import shared_dir
+from sparkyard.session import shared_dir, stored
 from sparkyard.sources import bikeshare as src
 from sparkyard.sources.tables import read_lines_for_parsing, read_table
 
@@ -159,7 +159,7 @@ def bike_path_of(trips: DataFrame, bike: DataFrame) -> DataFrame:
     predecessor comes from an equi-join on that number, and step numbers are
     a bucketed running sum of names emitted, so a bike with a large share of
     all trips is never handled by one task."""
-    own = trips.join(bike.select("bike_id"), "bike_id", "left_semi")
+    own = stored(trips.join(bike.select("bike_id"), "bike_id", "left_semi"), "bike_path")
     numbered = bucketed_row_number(own, [F.col("start_date"), F.col("trip_id")],
                                    _day_bucket(F.col("start_date")), "k", ["bike_id"])
     prev = numbered.select("bike_id", (F.col("k") + 1).alias("k"),
@@ -182,50 +182,50 @@ def bike_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return bike_path_of(trips, busiest_bike_of(trips))
 
 
-def bike_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole bike-share job as one row (see :func:`run_bike_share_job`)."""
-    return bike_share_report_of(spark, _trip_lines(spark, data_dir), _station_lines(spark, data_dir))
+def _counted_lines(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """The different lines with their number of copies, parsed and stored once."""
+    flags = ["text", "ok", "is_header"]
+    return stored(parsed.groupBy(*flags, *columns).agg(F.count(F.lit(1)).alias("copies")), "bike_lines")
 
 
-def bike_share_report_of(spark: SparkSession, trip_lines: DataFrame, station_lines: DataFrame) -> DataFrame:
-    trips = src.trip_rows(trip_lines)
-    audit = src.ingest_audit(trip_lines, station_lines)
-    t = audit.filter("input = 'trips'").select(F.col("valid_lines").alias("valid_trips"),
-                                                F.col("skipped_lines").alias("skipped_trips"))
-    s = audit.filter("input = 'stations'").select(F.col("valid_lines").alias("valid_stations"),
-                                                   F.col("skipped_lines").alias("skipped_stations"))
-    busiest = busiest_bike_of(trips).select(F.col("bike_id").alias("busiest_bike_id"),
-                                            F.col("total_seconds").alias("busiest_seconds"))
-    far = farthest_station_pair_of(spark, src.station_rows(station_lines)).select(
-        F.col("id_a").alias("far_a"), F.col("id_b").alias("far_b"), F.col("km").alias("far_km"))
+def bike_share_job(spark: SparkSession, trip_lines: DataFrame, station_lines: DataFrame, out_dir: str) -> DataFrame:
+    """The whole bike-share job: writes the one-row report and the busiest
+    bike's path under ``out_dir``, prints the report and returns it."""
+    trip_text = _counted_lines(src.parse_trip_lines(trip_lines), src.TRIP_COLUMNS)
+    station_text = _counted_lines(src.parse_station_lines(station_lines), src.STATION_COLUMNS)
+    trips = trip_text.filter("ok").select(*src.TRIP_COLUMNS)
+
+    def audit(lines: DataFrame, name: str) -> DataFrame:
+        def copies(kind):
+            return F.coalesce(F.sum(F.when(kind, F.col("copies"))), F.lit(0))
+        return lines.agg(copies(F.col("ok")).alias(f"valid_{name}"),
+                         copies(~F.col("ok") & ~F.col("is_header")).alias(f"skipped_{name}"))
+
+    busiest = stored(busiest_bike_of(trips), "busiest_bike")
+    far = farthest_station_pair_of(spark, station_text.filter("ok").select(*src.STATION_COLUMNS)).select(
+        F.col("id_a").cast("int").alias("far_a"), F.col("id_b").cast("int").alias("far_b"), F.col("km").alias("far_km"))
     heavy = heavy_user_groups(trips).agg(F.count(F.lit(1)).alias("heavy_groups"))
-    # Every part is a one-row (or empty) aggregate with its own columns: the
-    # union holds at most one row per part, and one global aggregate (max
-    # skips the nulls a part leaves in the others' columns) makes the report
-    # row; a column of an empty part stays null.
-    parts = [t, s, fleet_size_of(trips), busiest, far, heavy]
+    # Every part has one row at most and its own columns; the maximum over all
+    # parts skips the nulls that each leaves in the others' columns.
+    parts = [audit(trip_text, "trips"), audit(station_text, "stations"), fleet_size_of(trips),
+             busiest.select(F.col("bike_id").alias("busiest_bike_id"), F.col("total_seconds").alias("busiest_seconds")), far, heavy]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    cols = ["valid_trips", "skipped_trips", "valid_stations", "skipped_stations", "bike_count",
-            "busiest_bike_id", "busiest_seconds", "far_a", "far_b", "far_km", "heavy_groups"]
-    row = stacked.agg(*[F.max(c).alias(c) for c in cols])
-    return row.select("valid_trips", "skipped_trips", "valid_stations", "skipped_stations",
-                      "bike_count", "busiest_bike_id", "busiest_seconds",
-                      F.col("far_a").cast("int"), F.col("far_b").cast("int"), "far_km", "heavy_groups")
+    stacked.agg(*[F.max(c).alias(c) for c in stacked.columns]).write.mode("overwrite").parquet(f"{out_dir}/report")
+    bike_path_of(trips, busiest).write.mode("overwrite").parquet(f"{out_dir}/bike_path")
+    report = spark.read.parquet(f"{out_dir}/report")
+    report.show(truncate=False)
+    return report
+
+
+def bike_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of :func:`bike_share_job`, with its outputs below the shared folder."""
+    return bike_share_job(spark, _trip_lines(spark, data_dir), _station_lines(spark, data_dir),
+                          shared_dir(spark, "bike_share_report"))
 
 
 def run_bike_share_job(spark: SparkSession, trip_path: str, station_path: str, out_dir: str) -> DataFrame:
-    """Entry point of the bike-share job: reads the two line tables, writes
-    the one-row report and the busiest bike's path under ``out_dir``, prints
-    the report and returns it."""
-    trip_lines = spark.read.parquet(trip_path)
-    station_lines = spark.read.parquet(station_path)
-    report = bike_share_report_of(spark, trip_lines, station_lines)
-    report.write.mode("overwrite").parquet(f"{out_dir}/report")
-    trips = src.trip_rows(trip_lines)
-    bike_path_of(trips, busiest_bike_of(trips)).write.mode("overwrite").parquet(f"{out_dir}/bike_path")
-    written = spark.read.parquet(f"{out_dir}/report")
-    written.show(truncate=False)
-    return written
+    """Entry point of the bike-share job over two stored line tables."""
+    return bike_share_job(spark, spark.read.parquet(trip_path), spark.read.parquet(station_path), out_dir)
 
 
 # ---------------------------------------------------------------- station reports

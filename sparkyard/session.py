@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time (instants are UTC), adaptive
 # execution (runtime coalescing, skew-join splitting, and broadcast conversion
@@ -68,6 +68,14 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/sparkyard/{purpose}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` below the shared folder and read it back: it is computed
+    once, however often it is used, and survives lost executors."""
+    path = shared_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (needed by the pandas
     user-function operators): zip it in memory once per session, write the

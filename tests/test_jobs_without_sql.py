@@ -255,3 +255,10 @@ def test_ranked_rows_splits_a_value_that_all_rows_share(spark):
     got = ordering.ranked_rows(rows.repartition(5), [F.desc("fare"), F.asc("ride")]).collect()
     assert sorted((r.pos, r.ride) for r in got) == [(i, i) for i in range(1, 1001)]
     assert ordering.ranked_rows(rows.limit(0), [F.asc("ride")]).count() == 0
+
+
+def test_bike_share_job_writes_the_busiest_bikes_path(spark, odd_dir, tmp_path):
+    report = bikeshare.run_bike_share_job(
+        spark, f"{odd_dir}/trip_csv.parquet", f"{odd_dir}/station_csv.parquet", str(tmp_path)).first()
+    path = spark.read.parquet(f"{tmp_path}/bike_path")
+    assert {r.bike_id for r in path.select("bike_id").distinct().collect()} == {report.busiest_bike_id}
