@@ -169,12 +169,15 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int) -> DataFra
     places = found.select("doc_id", "text_key", F.explode(F.arrays_zip("anchors", "regions", "starts", "stops")).alias("p")).select(
         "doc_id", "text_key", F.col("p.anchors").alias("anchor"), F.col("p.regions").alias("region"),
         F.col("p.starts").alias("start"), F.col("p.stops").alias("stop"))
-    # Where a region is found first and last tells whether it has two places; copies of a text are one.
+    # Only anchors with two places can hold a repeated window; copies of a text are one place.
+    spot = F.xxhash64("text_key", "start")
+    met = places.groupBy("anchor").agg(F.min(spot).alias("low"), F.max(spot).alias("high")).filter("low <> high").select("anchor")
+    places = stored(spark, places.join(met, "anchor", "left_semi"), "repeats")
+    # Where a region is found first and last tells whether it has two places.
     place = F.struct("text_key", "start", "doc_id", "stop")
-    regions = places.groupBy("anchor", "region").agg(F.min(place).alias("one"), F.max(place).alias("two"))
-    regions = regions.withColumn("twice", (F.col("one.text_key") != F.col("two.text_key")) | (F.col("one.start") != F.col("two.start")))
-    shared = regions.groupBy("anchor").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).filter("n > 1 or twice")
-    regions = stored(spark, regions.drop("two").join(shared.select("anchor", "n"), "anchor"), "repeats")
+    regions = places.groupBy("anchor", "region").agg(F.min(place).alias("one"), F.max(place).alias("two")).select(
+        "anchor", "region", "one", ((F.col("one.text_key") != F.col("two.text_key")) | (F.col("one.start") != F.col("two.start"))).alias("twice"))
+    regions = stored(spark, regions.join(regions.groupBy("anchor").agg(F.count("*").alias("n")), "anchor"), "repeats")
 
     wanted = regions.filter("n > 1").groupBy(F.col("one.doc_id").alias("doc_id"), F.col("one.text_key").alias("text_key")).agg(
         F.collect_list(F.struct("anchor", "region", (F.col("n") > HOT_ANCHOR).alias("hot"), F.col("one.start").alias("start"),
