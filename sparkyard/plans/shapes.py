@@ -25,11 +25,11 @@ SEQ_BUCKET = 65536
 def match_pair_rules_of(items: DataFrame, rules: DataFrame, key: str = "color", order: str = "seq") -> DataFrame:
     bucket = F.floor(F.col(order) / SEQ_BUCKET)
     # Each item meets only the rules that name its shape: an equi-join on
-    # shape with the rule table (a control table of a checked size, see
-    # match_pair_rules), broadcast so a dominant shape is never one task.
+    # shape with the rule table. Adaptive execution broadcasts the rules if they
+    # are measured as small, and else splits a dominant shape.
     rule_shapes = rules.select("rule_id", "first", "second",
                                F.explode(F.array_distinct(F.array("first", "second"))).alias("shape"))
-    tagged = items.join(F.broadcast(rule_shapes), "shape")
+    tagged = items.join(rule_shapes, "shape")
     counted = bucketed_running_sums(
         tagged, [F.col(order)], bucket,
         {"seconds_upto": F.when(F.col("shape") == F.col("second"), 1).otherwise(0)},
@@ -44,13 +44,7 @@ def match_pair_rules_of(items: DataFrame, rules: DataFrame, key: str = "color",
     return firsts.join(seconds, cond).select(key, F.col("rule_id").cast("int"), "first_seq", "second_seq")
 
 
-MAX_RULES = 100_000
-
-
 def match_pair_rules(spark: SparkSession, data_dir: str, rules=None) -> DataFrame:
-    rules = list(rules or DEFAULT_RULES)
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"at most {MAX_RULES} rules are broadcast; got {len(rules)}")
-    rules_df = spark.createDataFrame(rules, "rule_id int, first string, second string")
+    rules_df = spark.createDataFrame(list(rules or DEFAULT_RULES), "rule_id int, first string, second string")
     items = read_table(spark, data_dir, "shape_stream").select("seq", "shape", "color")
     return match_pair_rules_of(items, rules_df)
