@@ -6,11 +6,11 @@ a band from the second forms a table key. So ``bands`` squared tables need
 only ``2 * bands * rows`` MinHash values. Documents that share a key are
 candidates; each link is confirmed on the full sets.
 
-Copies share one node. Among the nodes of a key, links are first sought to one
-centre, then to a centre drawn anew for each key, and last between all nodes
-that still lie in different components. A large group of near copies is thus
-joined with about one comparison a member, and no link is left out that would
-join two components."""
+Copies share one node. The nodes of a key have a drawn centre, and each node is
+compared with one of its centres. After a few such draws, links are sought
+between all nodes that share a key and still lie in different components. A
+large group of near copies is thus joined with a few comparisons a member, and
+no link is left out that would join two components."""
 
 from __future__ import annotations
 
@@ -26,6 +26,7 @@ BASE = U(0x9E3779B97F4A7C15)
 UNBASE = U(pow(int(BASE), -1, 1 << 64))
 ROUND_BYTES = 1_000_000
 BLOCK_NODES = 128
+DRAWS = 3
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -155,10 +156,26 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(check, "a binary, b binary")
 
 
+def forest(alike: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """From a matrix of links, those that suffice to join each component, and
+    the component of each node."""
+    links, component, new = [], np.arange(len(alike)), np.arange(len(alike))
+    while len(new):  # search from each node that no link has reached
+        root, near, new = new[0], new[:1], new[1:]
+        while len(near) and len(new):
+            reached = alike[near][:, new]
+            hit = reached.any(0)
+            links += zip(near[reached[:, hit].argmax(0)].tolist(), new[hit].tolist(), strict=True)
+            component[new[hit]] = root
+            near, new = new[hit], new[~hit]
+    return links, component
+
+
 def linked_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links among the many nodes that share a band, in blocks: members are
-    (band, block, node). A row holds two blocks and all their comparisons, and
-    gives the links that join its nodes, not all pairs."""
+    (band, block, node). A row holds two blocks and all their comparisons. A
+    block met with itself gives the links that join its nodes, not all pairs;
+    two blocks give one link for each two of their components that are linked."""
     blocks = members.join(sets, "node").groupBy("band", "block").agg(
         F.collect_list(F.struct("node", "shingles")).alias("nodes"))
     both = blocks.alias("p").join(blocks.alias("q"), F.expr("p.band = q.band AND p.block <= q.block"))
@@ -166,7 +183,8 @@ def linked_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     def check(batches):
         for batch in batches:
             for i in range(batch.num_rows):
-                nodes = {n["node"]: n["shingles"] for c in (0, 1) for n in batch.column(c)[i].as_py()}
+                one, two = ({n["node"]: n["shingles"] for n in batch.column(c)[i].as_py()} for c in (0, 1))
+                nodes = one | two
                 names, lengths = list(nodes), np.array([len(s) // 8 for s in nodes.values()])
                 shingles = np.frombuffer(b"".join(nodes.values()), U)
                 order = np.argsort(shingles, kind="stable")
@@ -179,15 +197,15 @@ def linked_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
                     held[row[part], column[part] - a] = 1
                     shared += held @ held.T
                 alike = 100 * shared >= percent * (lengths[:, None] + lengths - shared)
-                links, new = [], np.arange(len(names))
-                while len(new):  # search from each node that no link has reached
-                    near, new = new[:1], new[1:]
-                    while len(near) and len(new):
-                        reached = alike[near][:, new]
-                        hit = reached.any(0)
-                        links += [(names[near[k]], names[n]) for k, n in zip(reached[:, hit].argmax(0), new[hit], strict=True)]
-                        near, new = new[hit], new[~hit]
-                yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.binary()) for k in (0, 1)], names=["a", "b"])
+                if len(nodes) == len(one):
+                    links, _ = forest(alike)
+                else:
+                    second = np.arange(len(names)) >= len(one)
+                    _, component = forest(alike & (second[:, None] == second))
+                    x, y = np.nonzero(alike & (~second[:, None] & second))
+                    _, first = np.unique(component[x] * len(names) + component[y], return_index=True)
+                    links = list(zip(x[first].tolist(), y[first].tolist(), strict=True))
+                yield pa.RecordBatch.from_arrays([pa.array([names[x[k]] for x in links], pa.binary()) for k in (0, 1)], names=["a", "b"])
 
     return both.select(F.col("p.nodes").alias("one"), F.col("q.nodes").alias("two")).mapInArrow(check, "a binary, b binary")
 
@@ -242,21 +260,20 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
     def pairs(a, b):
         return lambda df: df.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).filter("a <> b").distinct()
 
-    links = stored(spark, confirmed(tables.transform(pairs("node", "centre")), sets, percent), "near_dup")
-    names = components(spark, links)
-
     def named():
         """The tables in which several components meet."""
         rows = tables.select("key", "node").join(names, "node", "left").withColumn(
             "component", F.coalesce("component", "node"))
         apart = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                        F.min_by("node", F.xxhash64("key", "node")).alias("centre"),
-                                        F.min_by("component", F.xxhash64("key", "node")).alias("central"))
+                                        F.min(F.struct(F.xxhash64(F.lit(draw), "node").alias("drawn"), "node", "component")).alias("centre"))
         return rows.join(apart.filter("low <> high").drop("low", "high"), "key")
 
-    drawn = named().filter("component <> central").transform(pairs("node", "centre"))
-    links = links.union(stored(spark, confirmed(drawn, sets, percent), "near_dup"))
-    names = components(spark, links)
+    links = tables.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    names = tables.select("node", F.col("node").alias("component")).limit(0)
+    for draw in range(DRAWS):
+        drawn = named().filter("component <> centre.component").groupBy("node").agg(F.min("centre").alias("centre"))
+        links = links.union(stored(spark, confirmed(drawn.transform(pairs("node", "centre.node")), sets, percent), "near_dup"))
+        names = components(spark, links)
     # So many equal MinHash values has a pair at the limit, less four deviations.
     share, values = percent / 100, 2 * bands * rows
     alike = int(share * values - 4 * (share * (1 - share) * values) ** 0.5)
