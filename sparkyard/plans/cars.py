@@ -8,14 +8,14 @@ run, and a run is closed when the car has a later stop.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkyard.operators.ordering import bucketed_row_number, bucketed_running_sums, prior_max
 from sparkyard.sources import cars as src
 from sparkyard.sources.tables import read_lines_for_parsing, read_table
 
-SESSION_GAP = "15 seconds"
+SESSION_GAP_S = 15
 SORT_DELAY_S = 30
 # Erraticness labels: below 2.5 calm, below 5 busy, otherwise crazy.
 CALM_BELOW, BUSY_BELOW = 2.5, 5.0
@@ -47,10 +47,20 @@ def car_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.car_quarantine(_lines(spark, data_dir))
 
 
-def driving_sessions_of(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Gap sessions per car; events exactly ``gap`` apart share a session."""
-    sw = F.session_window("ts", gap)
-    s = events.groupBy("car_id", sw.alias("s")).agg(
+def driving_sessions_of(events: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """Gap sessions per car; events exactly ``gap_s`` apart share a session.
+    An event opens a session if the one before it, in its own minute or an
+    earlier one, is further back; the sessions opened so far number them."""
+    minutes = events.filter("ts is not null").withColumn("_minute", _minute(F.col("ts")))
+    ends = minutes.groupBy("car_id", "_minute").agg(F.max("ts").alias("_end"))
+    ends = ends.select("car_id", "_minute", F.lag("_end").over(Window.partitionBy("car_id").orderBy("_minute")).alias("_end"))
+    inside = F.lag("ts").over(Window.partitionBy("car_id", "_minute").orderBy("ts"))
+    before = F.unix_micros(F.coalesce("_inside", "_end"))
+    opens = F.when(F.unix_micros("ts") - before <= gap_s * 1_000_000, 0).otherwise(1)
+    opened = minutes.withColumn("_inside", inside).join(ends, ["car_id", "_minute"]).withColumn("_opens", opens)
+    numbered = bucketed_running_sums(opened, [F.col("ts"), F.desc("_opens")], F.col("_minute"),
+                                     {"_session": F.col("_opens")}, ["car_id"])
+    s = numbered.groupBy("car_id", "_session").agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), *summary_aggs())
     return s.select("car_id", "session_start", "session_end", "events", "max_speed", "erraticness",
                     label(F.col("erraticness")).alias("label"))

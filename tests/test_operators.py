@@ -189,3 +189,20 @@ def test_farthest_pair_quadtree_and_shortcut_match_brute_force(spark):
         r = farthest_pair(spark, df, pair_budget=budget).collect()[0]
         assert (r.id_a, r.id_b) == (best[1], best[2])
         assert abs(r.km + best[0]) < 0.5
+
+
+def test_sessions_run_across_minutes_and_keep_ties_together(spark):
+    """Made-up events: gaps of exactly the limit, repeated times, a long run."""
+    from datetime import datetime, timedelta, timezone
+
+    from sparkyard.plans.cars import driving_sessions_of
+
+    seconds = {"a": [0, 0, 15, 30, 45, 60, 75, 91, 91, 200], "b": [59, 60, 76], "c": [5]}
+    start = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    events = spark.createDataFrame(
+        [(car, start + timedelta(seconds=s), 10.0, 1.0) for car, times in seconds.items() for s in times],
+        "car_id string, ts timestamp, speed double, throttle double")
+    got = {(r.car_id, r.a, r.b, r.events) for r in driving_sessions_of(events).selectExpr(
+        "car_id", f"unix_seconds(session_start) - {int(start.timestamp())} a",
+        f"unix_seconds(session_end) - {int(start.timestamp())} b", "events").collect()}
+    assert got == {("a", 0, 75, 7), ("a", 91, 91, 2), ("a", 200, 200, 1), ("b", 59, 60, 2), ("b", 76, 76, 1), ("c", 5, 5, 1)}
