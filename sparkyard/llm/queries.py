@@ -6,10 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from sparkyard.llm.centroid_clusters import clusters
 from sparkyard.llm.chat_format import chat_digests, format_chats, message_records
 from sparkyard.llm.common import stored
 from sparkyard.llm.hash_forest import nearest
 from sparkyard.llm.language_id import identify, train
+from sparkyard.llm.line_cleaning import clean_lines
 from sparkyard.llm.metric_search import exact_top_k
 from sparkyard.llm.near_dup import near_duplicates
 from sparkyard.llm.packing import pack_documents
@@ -93,3 +95,14 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
     read = decode_pieces(encode_pieces(docs, model), model)
     return read.select("doc_id", F.size("ids").alias("n_tokens"), "ids", (F.xxhash64("text") == F.col("hash")).alias("restored"))
+
+
+def judged_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of all documents, and which are worth
+    keeping once navigation, boilerplate and decoration are gone."""
+    return clean_lines(table(spark, data_dir, "documents")).withColumn("clean_chars", F.length("clean_text")).drop("clean_text")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of all vectors of 64 components."""
+    return clusters(spark, table(spark, data_dir, "embeddings"))
