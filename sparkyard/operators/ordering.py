@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sparkyard.session import stored
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
@@ -38,7 +38,7 @@ def bucketed_row_number(df: DataFrame, order: list[Column], bucket: Column,
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     numbered = data.withColumn("_within", F.row_number().over(within))
     o = offsets.alias("_o")
-    joined = numbered.join(o, _null_safe_on(numbered, o, keys + ["_bucket"]))
+    joined = numbered.join(o, null_safe_on(numbered, o, keys + ["_bucket"]))
     return joined.select(*[numbered[c] for c in df.columns],
                          (F.col("_o._offset") + F.col("_within")).cast("bigint").alias(name))
 
@@ -87,7 +87,7 @@ def bucketed_running_sum(df: DataFrame, order: list[Column], bucket: Column, val
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     summed = data.withColumn("_within", F.sum("_val").over(within))
     o = offsets.alias("_o")
-    joined = summed.join(o, _null_safe_on(summed, o, keys + ["_bucket"]))
+    joined = summed.join(o, null_safe_on(summed, o, keys + ["_bucket"]))
     return joined.select(*[summed[c] for c in df.columns],
                          (F.col("_o._offset") + F.col("_within")).alias(name))
 
@@ -110,7 +110,7 @@ def bucketed_running_sums(df: DataFrame, order: list[Column], bucket: Column,
     for n in values:
         data = data.withColumn("_w_" + n, F.coalesce(F.sum("_v_" + n).over(within), F.lit(0)))
     o = offsets.alias("_o")
-    joined = data.join(o, _null_safe_on(data, o, keys + ["_bucket"]))
+    joined = data.join(o, null_safe_on(data, o, keys + ["_bucket"]))
     return joined.select(*[data[c] for c in df.columns],
                          *[(F.col("_o._o_" + n) + F.col("_w_" + n)).alias(n) for n in values])
 
@@ -129,7 +129,7 @@ def bucketed_running_max(df: DataFrame, order: list[Column], bucket: Column, val
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ran = data.withColumn("_within", F.max("_val").over(within))
     o = offsets.alias("_o")
-    joined = ran.join(o, _null_safe_on(ran, o, keys + ["_bucket"]))
+    joined = ran.join(o, null_safe_on(ran, o, keys + ["_bucket"]))
     return joined.select(*[ran[c] for c in df.columns],
                          F.greatest(F.col("_o._before"), F.col("_within")).alias(name))
 

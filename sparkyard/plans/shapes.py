@@ -22,16 +22,18 @@ DEFAULT_RULES = [(1, "rectangle", "triangle")]
 SEQ_BUCKET = 65536
 
 
-def match_pair_rules_of(items: DataFrame, rules: DataFrame, key: str = "color", order: str = "seq") -> DataFrame:
-    bucket = F.floor(F.col(order) / SEQ_BUCKET)
-    # Each item meets only the rules that name its shape: an equi-join on
-    # shape with the rule table. Adaptive execution broadcasts the rules if they
-    # are measured as small, and else splits a dominant shape.
-    rule_shapes = rules.select("rule_id", "first", "second",
-                               F.explode(F.array_distinct(F.array("first", "second"))).alias("shape"))
-    tagged = items.join(rule_shapes, "shape")
+def items_of_rules(items: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each item with every rule that names its shape. Adaptive execution
+    broadcasts the rules if they are measured as small, and else splits a
+    dominant shape."""
+    rule_shapes = rules.select(*rules.columns, F.explode(F.array_distinct(F.array("first", "second"))).alias("shape"))
+    return items.join(rule_shapes, "shape")
+
+
+def pairs_of(tagged: DataFrame, key: str = "color", order: str = "seq") -> DataFrame:
+    """The pairs among items that :func:`items_of_rules` has tagged."""
     counted = bucketed_running_sums(
-        tagged, [F.col(order)], bucket,
+        tagged, [F.col(order)], F.floor(F.col(order) / SEQ_BUCKET),
         {"seconds_upto": F.when(F.col("shape") == F.col("second"), 1).otherwise(0)},
         [key, "rule_id"])
     firsts = counted.filter(F.col("shape") == F.col("first")).select(
@@ -44,6 +46,10 @@ def match_pair_rules_of(items: DataFrame, rules: DataFrame, key: str = "color",
     return firsts.join(seconds, cond).select(key, F.col("rule_id").cast("int"), "first_seq", "second_seq")
 
 
+def match_pair_rules_of(items: DataFrame, rules: DataFrame, key: str = "color", order: str = "seq") -> DataFrame:
+    return pairs_of(items_of_rules(items, rules), key, order)
+
+
 def match_pair_rules(spark: SparkSession, data_dir: str, rules=None) -> DataFrame:
     rules_df = spark.createDataFrame(list(rules or DEFAULT_RULES), "rule_id int, first string, second string")
     items = read_table(spark, data_dir, "shape_stream").select("seq", "shape", "color")

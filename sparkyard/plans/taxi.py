@@ -14,6 +14,7 @@ key's rows into time buckets numbered in parallel.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -521,33 +522,42 @@ def ongoing_rides_batch(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     return ongoing_rides_of(latest_per_taxi_of(events), as_of, minutes)
 
 
-def dynamic_ride_filter(spark: SparkSession, data_dir: str, predicates=None) -> DataFrame:
+def latest_events(events: DataFrame) -> DataFrame:
+    """Each taxi's latest event with all its columns, in the order of
+    :func:`latest_per_taxi_of`."""
+    key = F.struct("event_time", ~F.col("is_start"), -F.col("ride_id"))
+    return events.groupBy("taxi_id").agg(F.max_by(F.struct(*events.columns), key).alias("l")).select("l.*")
+
+
+def standing_filter(events: DataFrame, predicates: list[tuple[str, str, dt.datetime]],
+                    active: tuple[str, str] | None = None, earlier: DataFrame | None = None) -> DataFrame:
     """Standing predicates over ride events. Each predicate is echoed
     (``QUERY``), runs once on every taxi's latest earlier event (``PBE``) and
-    then on every event until the next predicate takes over (``PE``)."""
-    predicates = sorted(predicates or DEFAULT_PREDICATES, key=lambda p: p[2])
-    events = src.ride_events(rides_table(spark, data_dir))
-    cols = ["query_id", "status", "ride_id", "is_start", "event_time"]
-    parts = []
-    for k, (qid, sql, eff) in enumerate(predicates):
-        t0 = _ts(eff)
-        holds = F.coalesce(F.expr(sql).cast("boolean"), F.lit(False))
-        parts.append(spark.range(1).select(F.lit(qid).alias("query_id"), F.lit("QUERY").alias("status"),
-                                           F.lit(None).cast("bigint").alias("ride_id"),
-                                           F.lit(None).cast("boolean").alias("is_start"), t0.alias("event_time")))
-        latest = latest_per_taxi_of(events.filter(F.col("event_time") < t0))
-        full = latest.join(events.drop("event_time", "start_time", "end_lon", "end_lat"), ["taxi_id", "ride_id", "is_start"])
-        parts.append(full.filter(holds).select(F.lit(qid).alias("query_id"), F.lit("PBE").alias("status"),
-                                               "ride_id", "is_start", "event_time"))
-        window = F.col("event_time") >= t0
-        if k + 1 < len(predicates):
-            window = window & (F.col("event_time") < _ts(predicates[k + 1][2]))
-        parts.append(events.filter(window & holds).select(
-            F.lit(qid).alias("query_id"), F.lit("PE").alias("status"), "ride_id", "is_start", "event_time"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*cols)
+    then on every event until the next predicate takes over (``PE``). ``active``
+    holds until the first of ``predicates``; ``earlier`` has the latest events
+    before ``events``."""
+    def rows(found: DataFrame, query_id: str, status: str) -> DataFrame:
+        return found.select(F.lit(query_id).alias("query_id"), F.lit(status).alias("status"), "ride_id", "is_start", "event_time")
+
+    def holds(sql: str) -> Column:
+        return F.coalesce(F.expr(sql).cast("boolean"), F.lit(False))
+
+    predicates = sorted(predicates, key=lambda p: p[2])
+    ends = [F.col("event_time") < _ts(p[2]) for p in predicates] + [F.lit(True)]
+    parts = [rows(events.filter(ends[0] & holds(active[1])), active[0], "PE")] if active else []
+    for (query_id, sql, start), end in zip(predicates, ends[1:], strict=True):
+        before = events.filter(F.col("event_time") < _ts(start))
+        before = latest_events(before if earlier is None else before.unionByName(earlier))
+        echo = events.sparkSession.range(1).select(
+            F.lit(None).cast("bigint").alias("ride_id"), F.lit(None).cast("boolean").alias("is_start"), _ts(start).alias("event_time"))
+        parts += [rows(echo, query_id, "QUERY"), rows(before.filter(holds(sql)), query_id, "PBE"),
+                  rows(events.filter((F.col("event_time") >= _ts(start)) & end & holds(sql)), query_id, "PE")]
+    return reduce(DataFrame.unionByName, parts) if parts else rows(events.limit(0), "", "")
+
+
+def dynamic_ride_filter(spark: SparkSession, data_dir: str, predicates=None) -> DataFrame:
+    """Two predicates, one after the other, over all ride events."""
+    return standing_filter(src.ride_events(rides_table(spark, data_dir)), predicates or DEFAULT_PREDICATES)
 
 
 # ---------------------------------------------------------------- travel-time model
@@ -563,21 +573,28 @@ def travel_features(events: DataFrame) -> DataFrame:
         (elapsed_ms("start_time", "end_time") / F.lit(60000.0)).alias("y_min"))
 
 
-def fit_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Least squares through the origin per (cell, sector): slope = Σxy/Σxx."""
-    ends = travel_features(src.ride_ends(rides_table(spark, data_dir)))
-    fit = ends.groupBy("cell", "sector").agg(
+def travel_sums(ends: DataFrame) -> DataFrame:
+    """Per (cell, sector) of completed rides: their number, Σxy and Σxx."""
+    return travel_features(ends).groupBy("cell", "sector").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("x_km") * F.col("y_min")).alias("sxy"),
         F.sum(F.col("x_km") * F.col("x_km")).alias("sxx"))
-    return fit.withColumn("slope", F.when((F.col("n") >= 2) & (F.col("sxx") != 0), F.col("sxy") / F.col("sxx")))
 
 
-def predict_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def with_slope(sums: DataFrame) -> DataFrame:
+    """Least squares through the origin: slope = Σxy/Σxx."""
+    return sums.withColumn("slope", F.when((F.col("n") >= 2) & (F.col("sxx") != 0), F.col("sxy") / F.col("sxx")))
+
+
+def fit_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_slope(travel_sums(src.ride_ends(rides_table(spark, data_dir))))
+
+
+def travel_predictions(events: DataFrame, model: DataFrame | None = None) -> DataFrame:
     """At each START, the model of END events of its (cell, sector) that
     ended strictly earlier: running sums per key in minute buckets (a hot
     cell splits into small pieces), START rows ordered before END rows at
-    equal times."""
-    feats = travel_features(src.ride_events(rides_table(spark, data_dir)))
+    equal times. ``model`` has the sums of ENDs before all ``events``."""
+    feats = travel_features(events)
     feats = feats.withColumn("_t", F.when(F.col("is_start"), F.col("start_time")).otherwise(F.col("end_time")))
     is_end = ~F.col("is_start")
     sums = bucketed_running_sums(
@@ -586,12 +603,20 @@ def predict_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
          "sxy": F.when(is_end, F.col("x_km") * F.col("y_min")).otherwise(0.0),
          "sxx": F.when(is_end, F.col("x_km") * F.col("x_km")).otherwise(0.0)},
         ["cell", "sector"])
-    starts = sums.filter("is_start")
+    starts = sums.filter("is_start").select("ride_id", "cell", "sector", "x_km", "n", "sxy", "sxx")
+    if model is not None:
+        old = model.select("cell", "sector", *[F.col(c).alias(f"old_{c}") for c in ("n", "sxy", "sxx")])
+        starts = starts.join(old, ["cell", "sector"], "left").withColumns(
+            {c: F.col(c) + F.coalesce(F.col(f"old_{c}"), F.lit(0)) for c in ("n", "sxy", "sxx")})
     pred = F.when((F.col("n") >= 2) & (F.col("sxx") != 0),
                   (F.col("x_km") * F.col("sxy") / F.col("sxx")).cast("int")).otherwise(F.lit(-1))
     return starts.select("ride_id", "cell", "sector", pred.alias("prediction"))
 
 
+def predict_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return travel_predictions(src.ride_events(rides_table(spark, data_dir)))
+
+
 def trip_events_in_order(raw_trips: DataFrame) -> DataFrame:
     """START and END events of raw completed trips, numbered from 1 by
     event time, ride id, START before END (minute buckets in parallel)."""
