@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.observation import Observation
 
 from sparkyard.functions.times import ride_event_time
 from sparkyard.sources.tables import project_once
@@ -224,7 +225,7 @@ def trips_to_events(raw_trips: DataFrame) -> DataFrame:
 def parse_point_queries(lines: DataFrame) -> DataFrame:
     """Standing point queries from ``lon, lat`` lines (with ``query_id`` and
     ``query_time``): split at the first comma, both parts trimmed decimals;
-    other lines are dropped (see :func:`dropped_point_queries`)."""
+    other lines are not ``ok``."""
     parts = lines.select(
         "query_id", "query_time", "line",
         F.regexp_replace(F.substring_index("line", ",", 1), r"^\s+|\s+$", "").alias("a"),
@@ -238,9 +239,14 @@ def parse_point_queries(lines: DataFrame) -> DataFrame:
     return typed.withColumn("ok", F.col("lon").isNotNull() & F.col("lat").isNotNull())
 
 
-def point_queries(lines: DataFrame) -> DataFrame:
-    return parse_point_queries(lines).filter("ok").select("query_id", "lon", "lat", "query_time")
-
-
-def dropped_point_queries(lines: DataFrame) -> DataFrame:
-    return parse_point_queries(lines).agg(F.count_if(~F.col("ok")).alias("dropped_lines"))
+def write_point_queries(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write the parsed queries to ``<out_dir>/queries`` and, counted in that
+    same pass, the numbers of lines read and dropped to ``<out_dir>/counts``.
+    Returns the queries that were written."""
+    spark, counted = lines.sparkSession, Observation()
+    parsed = parse_point_queries(lines).observe(
+        counted, F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("ok")).alias("dropped_lines"))
+    parsed.filter("ok").select("query_id", "lon", "lat", "query_time").write.parquet(f"{out_dir}/queries")
+    counts = counted.get
+    spark.createDataFrame([(counts["lines"], counts["dropped_lines"])], "lines bigint, dropped_lines bigint").write.parquet(f"{out_dir}/counts")
+    return spark.read.parquet(f"{out_dir}/queries")

@@ -21,6 +21,7 @@ from sparkyard.plans import taxi as batch
 from sparkyard.session import shared_dir
 from sparkyard.sources.tables import read_table, read_table_stream
 from sparkyard.sources import rides as src
+from sparkyard.streaming.rides import latest_events_table, long_ride_alert_stream
 from sparkyard.streaming.runner import read_latest, run_available_now, versioned_writer
 
 STREAM_KINDS = ("rides", "fares")
@@ -42,18 +43,14 @@ def _run_to_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def current_tables(spark: SparkSession, data_dir: str, job: str, tables: tuple[str, ...] = ("taxi_rides",),
-                   until: dt.datetime | None = None, base: str | None = None, files_per_batch: int | None = None) -> str:
+                   base: str | None = None) -> str:
     """Bring ``job``'s tables of earliest-arrived events up to date with the
-    streams and return the folder that holds them. With ``until``, only events
-    up to that instant enter. A run with an earlier run's ``base`` goes on from
-    its saved position and state."""
+    streams and return the folder that holds them. A run with an earlier run's
+    ``base`` goes on from its saved position and state."""
     base = base or shared_dir(spark, job)
     out = shared_dir(spark, f"{job}_tables")
     for name in tables:
-        stream = read_table_stream(spark, data_dir, name, files_per_batch)
-        if until is not None:
-            stream = stream.filter(ride_event_time() <= F.lit(until))
-        first = src.earliest_per_key(stream, EVENT_KEYS[name])
+        first = src.earliest_per_key(read_table_stream(spark, data_dir, name), EVENT_KEYS[name])
         run_available_now(first, f"{base}/{name}/checkpoint", mode="update",
                           foreach_batch=versioned_writer(f"{base}/{name}/out"))
         read_latest(spark, f"{base}/{name}/out", EVENT_KEYS[name], StructType(first.schema.fields)).write.parquet(
@@ -164,20 +161,19 @@ def long_ride_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resumable_long_ride_alerts(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
-    """The long-ride job read in several micro-batches. Given the ``base``
-    folder of a stopped run, it reads only what has arrived since and returns
-    every alert exactly once."""
-    return batch.long_ride_alerts_batch(spark, current_tables(
-        spark, data_dir, "resumable_long_ride_alerts", base=base, files_per_batch=1))
+    """The long-ride job read in several micro-batches. Each alert is written to
+    ``<base>/out`` once no END can avert it. Given the ``base`` folder of a stopped
+    run, the job reads only what has arrived since."""
+    return long_ride_alert_stream(spark, data_dir, base, files_per_batch=1)
 
 
 # ---------------------------------------------------------------- per-taxi table
 
-def latest_per_taxi(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batch.latest_per_taxi_batch(spark, current_tables(spark, data_dir, "latest_per_taxi"))
+def latest_per_taxi(spark: SparkSession, data_dir: str, base: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    return latest_events_table(spark, data_dir, base, files_per_batch).select("taxi_id", "ride_id", "is_start", "event_time", "end_lon", "end_lat")
 
 
 def ongoing_rides(spark: SparkSession, data_dir: str, as_of: dt.datetime = batch.AS_OF,
                   minutes: int = batch.ONGOING_MINUTES) -> DataFrame:
-    """Answered from the events up to ``as_of``."""
-    return batch.ongoing_rides_batch(spark, current_tables(spark, data_dir, "ongoing_rides", until=as_of), as_of, minutes)
+    """Answered from the table of every taxi's latest event up to ``as_of``."""
+    return batch.ongoing_rides_of(latest_events_table(spark, data_dir, until=as_of), as_of, minutes)

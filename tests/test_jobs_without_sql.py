@@ -3,12 +3,13 @@ an exact round trip, or the exact figure they approximate."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from fractions import Fraction
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 
 from compare import duck, rows_of_spark
 from sparkyard.operators import linalg, ordering
@@ -157,14 +158,20 @@ def test_pending_join_state_holds_buffered_rides_and_fares(spark, tiny_dir):
     assert rides and fares
 
 
-def test_a_stopped_stream_goes_on_with_unread_files(spark, odd_dir, tmp_path):
+def test_alerts_are_written_once_across_restarts(spark, odd_dir, tmp_path):
+    """Files come in the order of arrival, as a feed delivers them."""
     table = spark.read.parquet(f"{odd_dir}/taxi_rides.parquet")
     folder, base = str(tmp_path / "taxi_rides.parquet"), str(tmp_path / "run")
-    for part in table.randomSplit([0.4, 0.3, 0.3], seed=1):
-        part.coalesce(1).write.mode("append").parquet(folder)
+    final = []
+    for part in range(3):
+        split = table.withColumn("part", F.ntile(3).over(Window.orderBy("ingest_time"))).filter(F.col("part") == part + 1).drop("part")
+        split.coalesce(1).write.mode("append").parquet(folder)
         got = taxi_stream.resumable_long_ride_alerts(spark, str(tmp_path), base).collect()
+        written = [r.ride_id for r in spark.read.parquet(f"{base}/out").orderBy("batch", "ride_id").collect()]
+        assert set(final) <= set(written) and len(written) == len(set(written))
+        final = written
     want = taxi.long_ride_alerts_batch(spark, odd_dir).collect()
-    assert want and sorted(map(str, got)) == sorted(map(str, want))
+    assert final and sorted(map(str, got)) == sorted(map(str, want))
 
 
 def test_numbers_read_back_from_their_text(spark):
@@ -262,3 +269,51 @@ def test_bike_share_job_writes_the_busiest_bikes_path(spark, odd_dir, tmp_path):
         spark, f"{odd_dir}/trip_csv.parquet", f"{odd_dir}/station_csv.parquet", str(tmp_path)).first()
     path = spark.read.parquet(f"{tmp_path}/bike_path")
     assert {r.bike_id for r in path.select("bike_id").distinct().collect()} == {report.busiest_bike_id}
+
+
+def test_crowded_places_are_found(spark, tmp_path):
+    """24 made-up rides leave one cell within four minutes and end in many."""
+    start, rows = dt.datetime(2024, 3, 4, 8, 1), []
+    for i in range(24):
+        at = start + dt.timedelta(seconds=10 * i)
+        away = (-73.9893 + 0.0001 * (i % 5), 40.75, -73.80 - 0.005 * (i % 12), 40.60 + 0.01 * i)
+        rows += [(i, True, at, dt.datetime(1970, 1, 1), *away, 1, i, i, at), (i, False, at, at + dt.timedelta(minutes=20), *away, 1, i, i, at)]
+    schema = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/odd/taxi_rides.parquet").schema
+    order = ["ride_id", "is_start", "start_time", "end_time", "start_lon", "start_lat", "end_lon", "end_lat",
+             "passenger_cnt", "taxi_id", "driver_id", "ingest_time"]
+    spark.createDataFrame(rows, ", ".join(f"{c} {schema[c].dataType.simpleString()}" for c in order)).write.parquet(
+        str(tmp_path / "taxi_rides.parquet"))
+    cells = {}
+    for r in rows:
+        if r[1]:
+            cells.setdefault(int((r[4] + 74.05) // 0.0014), []).append(r[2])
+    want = sorted((round(-74.05 + (x + 0.5) * 0.0014, 6), start.replace(minute=5 * k), sum(
+        start.replace(minute=0) + dt.timedelta(minutes=5 * k - 15) <= t < start.replace(minute=0) + dt.timedelta(minutes=5 * k) for t in times))
+        for x, times in cells.items() for k in (1, 2, 3))
+    want = [w for w in want if w[2] >= 20]
+    assert want
+    for job in (taxi.popular_places_batch, taxi_stream.popular_places, taxi.popular_places_sql):
+        got = job(spark, str(tmp_path)).withColumn("window_end", F.date_format("window_end", "yyyy-MM-dd HH:mm")).collect()
+        assert sorted((round(r.center_lon, 6), r.window_end, r.popularity) for r in got) == [
+            (x, f"{t:%Y-%m-%d %H:%M}", n) for x, t, n in want if n > 20 or job is not taxi.popular_places_sql]
+        assert all(r.is_start for r in got)
+
+
+def test_trips_from_a_bikes_cells(spark, tiny_dir):
+    """Against a loop over all trips, for the busiest bike and the whole year."""
+    low, high = dt.datetime(2000, 1, 1), dt.datetime(2100, 1, 1)
+    got = [tuple(r) for r in bikeshare.bike_cell_contacts(spark, tiny_dir, 8888, low, high).orderBy("pos").collect()]
+    trips = bikeshare.ingest_trips(spark, tiny_dir).orderBy("start_date", "trip_id").collect()
+    cells = {r.station_id: r.cell for r in bikeshare.assign_hex_cells(spark, tiny_dir).collect()}
+    near = {cells[t.start_station_id] for t in trips if t.bike_id == 8888 and t.start_station_id in cells}
+    want = [(t.trip_id, t.start_date, t.bike_id, t.start_station_id, cells[t.start_station_id])
+            for t in trips if cells.get(t.start_station_id) in near]
+    assert want and got == [(i + 1, *w) for i, w in enumerate(want)]
+
+
+def test_dropped_control_lines_are_counted(spark, tmp_path):
+    lines = ["-73.9, 40.7", " -73.9 ,40.7 ", "-73.9;40.7", "", "a, 1", "1, 2, 3", None, "+.5,1."]
+    rows = spark.createDataFrame([(i, None, t) for i, t in enumerate(lines)], "query_id bigint, query_time timestamp, line string")
+    got = src.write_point_queries(rows, str(tmp_path / "points"))
+    assert sorted(r.query_id for r in got.collect()) == [0, 1, 7]
+    assert tuple(spark.read.parquet(str(tmp_path / "points/counts")).first()) == (8, 5)

@@ -3,6 +3,7 @@ must return what their batch forms return over the whole tables."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -17,6 +18,7 @@ from sparkyard.sources.tables import read_table
 from sparkyard.streaming import cars as car_streams
 from sparkyard.streaming import rides as ride_streams
 from sparkyard.streaming import shapes as shape_streams
+from sparkyard.streaming import taxi as taxi_streams
 from sparkyard.streaming import trades as trade_streams
 
 
@@ -49,6 +51,7 @@ JOBS = {
     "late_ride_counts": (taxi.late_ride_counts, ride_streams.late_ride_counts_stream, RIDES),
     "ride_event_sort": (taxi.ride_event_sort, ride_streams.ride_event_sort_stream, RIDES),
     "running_ride_count": (taxi.running_ride_count, ride_streams.running_ride_count_stream, RIDES),
+    "latest_per_taxi": (taxi.latest_per_taxi_batch, taxi_streams.latest_per_taxi, RIDES),
     "long_ride_alerts": (taxi.long_ride_alerts_batch, ride_streams.long_ride_alert_stream, RIDES),
     "fit_travel_time": (taxi.fit_travel_time, ride_streams.travel_model_stream, RIDES),
     "predict_travel_time": (taxi.predict_travel_time, ride_streams.travel_prediction_stream, RIDES),
@@ -72,3 +75,52 @@ def test_stream_equals_batch_after_a_restart(spark, tiny_dir, name):
     assert len(os.listdir(tables)) == 3
     ok, message = same_rows(got, rows_of_spark(whole(spark, tiny_dir)))
     assert ok and got, message
+
+
+def test_a_repeated_micro_batch_changes_nothing(spark, tiny_dir):
+    """A job that stops between writing a micro-batch and committing it runs that
+    micro-batch again."""
+    target, base = shared_dir(spark, "arriving"), shared_dir(spark, "repeated")
+    for part in range(2):
+        deliver(spark, tiny_dir, target, RIDES, part)
+    first = rows_of_spark(ride_streams.long_ride_alert_stream(spark, target, base, files_per_batch=1))
+    commits = f"{base.removeprefix('file:')}/checkpoint/commits"
+    for name in os.listdir(commits):
+        if name.strip(".crc") == "1":
+            os.remove(f"{commits}/{name}")
+    again = rows_of_spark(ride_streams.long_ride_alert_stream(spark, target, base, files_per_batch=1))
+    assert first and sorted(map(str, again)) == sorted(map(str, first))
+
+
+def test_rules_that_arrive_later_hold_from_their_place(spark, tiny_dir):
+    target, base, rules = (shared_dir(spark, name) for name in ("arriving", "late_rules", "rules"))
+    items = sorted(tuple(r) for r in read_table(spark, tiny_dir, "shape_stream").select("seq", "shape", "color").collect())
+    middle = items[len(items) * 3 // 4][0]
+    known = [(-1, 1, "rectangle", "triangle"), (middle, 2, "circle", "circle")]
+    for part, rule in ((0, known[0]), (1, known[1])):
+        deliver(spark, tiny_dir, target, {"shape_stream": "seq"}, part, parts=2)
+        spark.createDataFrame([rule], shape_streams.RULE).write.mode("append").parquet(rules)
+        got = shape_streams.match_pair_rules_stream(spark, target, base, rule_dir=rules).collect()
+    want, pending = [], {}
+    for seq, shape, color in items:
+        for since, rule, first, second in known:
+            if seq > since:
+                waiting = pending.setdefault((rule, color), [])
+                if shape == second:
+                    want += [(color, rule, s, seq) for s in waiting]
+                    waiting.clear()
+                if shape == first:
+                    waiting.append(seq)
+    assert {w[1] for w in want} == {1, 2} and sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+
+
+def test_predicates_that_arrive_later_take_over(spark, tiny_dir):
+    target, base, controls = (shared_dir(spark, name) for name in ("arriving", "late_predicates", "controls"))
+    known = [("few", "passenger_cnt < 3", dt.datetime(2024, 3, 4, 6, tzinfo=dt.timezone.utc)),
+             ("long", "taxi_id % 2 = 0", dt.datetime(2024, 3, 6, 12, tzinfo=dt.timezone.utc))]
+    for part, predicate in ((0, known[0]), (1, known[1])):
+        deliver(spark, tiny_dir, target, RIDES, part, parts=2)
+        spark.createDataFrame([predicate], ride_streams.PREDICATE).write.mode("append").parquet(controls)
+        got = ride_streams.dynamic_ride_filter_stream(spark, target, base, control_dir=controls)
+    ok, message = same_rows(rows_of_spark(got), rows_of_spark(taxi.dynamic_ride_filter(spark, tiny_dir, known)))
+    assert ok, message
