@@ -6,13 +6,14 @@ smallest hash, so equal windows have equal anchors at equal places. Neighbouring
 windows with one anchor form a region. Regions whose anchor occurs once can't
 hold a repeated window and are left out; equal regions are merged.
 
-The other regions meet by anchor. There their Burrows-Wheeler transforms are
-merged by interleave refinement: the suffixes of all regions start as one
-interval, and each round reorders them stably by the letter before each suffix,
-which yields the order by one more letter. Where neighbours differ, an interval
-is split, which gives common prefixes without comparing suffixes. A letter is a
-block of a quarter of ``length``, so that after four rounds the intervals are
-the repeated strings. Anchors with very many regions are spread by window."""
+The windows of the other regions are refined step by step, as suffixes are when
+transforms are merged: those that agree so far stay together, and each step
+compares more of their bytes. First the windows of a region are taken in stretches
+of some length. All windows of a stretch share their middle bytes, the core. If a
+core is found in one region only, its windows are not repeated. If the stretch as
+a whole is found in two, all of them are. Only where regions agree in part are
+single windows compared. Each step groups by hashes and combines partly before
+the shuffle, so a phrase of very many regions needs no task of its own."""
 
 from __future__ import annotations
 
@@ -25,11 +26,9 @@ from sparkyard.llm.near_dup import BASE, UNBASE, U, mixed, powers
 from sparkyard.session import ship_package
 
 KGRAM = 32
-ROUNDS = 4
-HOT_ANCHOR = 500
-MERGE_BYTES = 2_000_000
+STRETCH = 24
 VALUES = mixed(np.arange(1, 257, dtype=U) * BASE)
-REGIONS = "anchors array<bigint>, regions array<bigint>, starts array<int>, stops array<int>"
+REGIONS = "anchors array<bigint>, regions array<bigint>, starts array<int>, stops array<int>, anchored array<int>"
 
 
 def sums_of(data: np.ndarray) -> np.ndarray:
@@ -53,10 +52,11 @@ def least_before(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def regions_of(texts: list[bytes], length: int) -> list[tuple]:
-    """For each text (anchors, hashes, first windows, last windows) of its regions."""
+    """For each text (anchors, hashes, first windows, last windows, place of the
+    anchor after the first window's start) of its regions."""
     lengths = np.array([len(t) for t in texts])
     data = np.frombuffer(b"".join(texts), np.uint8)
-    none = (np.zeros(0, np.int64),) * 4
+    none = (np.zeros(0, np.int64),) * 5
     if len(data) < length:
         return [none] * len(texts)
     sums, at = sums_of(data), np.arange(len(data) - KGRAM + 1)
@@ -72,91 +72,80 @@ def regions_of(texts: list[bytes], length: int) -> list[tuple]:
     hashes = hashes_of(sums, first, last + length)
     cut = np.searchsorted(text[first], np.arange(len(texts) + 1))
     base = (ends - lengths)[text[first]]
-    columns = grams[anchor[first]].view(np.int64), hashes.view(np.int64), first - base, last - base
+    columns = grams[anchor[first]].view(np.int64), hashes.view(np.int64), first - base, last - base, anchor[first] - first
     return [tuple(c[a:b] for c in columns) if b > a else none for a, b in zip(cut, cut[1:])]
 
 
-def repeated_windows(regions: list[bytes], length: int) -> list[np.ndarray]:
-    """For each of some different regions the windows that also occur in
-    another place, by merging the regions' Burrows-Wheeler transforms."""
-    step = length // ROUNDS
-    sizes = np.array([len(r) + 1 for r in regions])  # with the empty suffix
-    starts = np.cumsum(sizes) - sizes
-    data = np.frombuffer(b"\0".join(regions) + b"\0", np.uint8)
-    sums, n = sums_of(data), len(data)
-    inside = np.arange(n) - np.repeat(starts, sizes)
-    left = np.repeat(sizes, sizes) - 1 - inside  # bytes from here to the region's end
-    whole = np.flatnonzero(left >= step)
-    letters = np.zeros(n, U)
-    letters[whole] = hashes_of(sums, whole, whole + step)
-    order, interval = np.arange(n), np.zeros(n, int)
-    for _ in range(ROUNDS):
-        keep = inside[order] >= step
-        before, interval = order[keep] - step, interval[keep]
-        letter = letters[before]
-        by_letter = np.argsort(letter, kind="stable")
-        order, letter, interval = before[by_letter], letter[by_letter], interval[by_letter]
-        interval = np.cumsum(np.r_[True, (letter[1:] != letter[:-1]) | (interval[1:] != interval[:-1])]) if len(order) else interval
-    many = np.bincount(interval)[interval] > 1 if len(order) else np.zeros(0, bool)
-    found = np.sort(order[many])
-    cut = np.searchsorted(found, np.append(starts, n))
-    return [found[a:b] - s for a, b, s in zip(cut, cut[1:], starts)]
-
-
-def runs_of(windows: np.ndarray) -> list[tuple[int, int]]:
-    """First and last of each run of consecutive windows."""
-    if not len(windows):
-        return []
-    breaks = np.flatnonzero(np.diff(windows) > 1)
-    return list(zip(windows[np.r_[0, breaks + 1]].tolist(), windows[np.r_[breaks, len(windows) - 1]].tolist(), strict=True))
-
-
-def repeated_spans(spark: SparkSession, docs: DataFrame, length: int) -> DataFrame:
+def joined_bytes(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Prefix sums of pieces laid end to end, and each one's start and size."""
+    sizes = np.array([len(p) for p in pieces])
+    return sums_of(np.frombuffer(b"".join(pieces), np.uint8)), np.cumsum(sizes) - sizes, sizes
+
+
+def stretches_of(anchored: np.ndarray, pieces: list[bytes], length: int, step: int) -> tuple[np.ndarray, ...]:
+    """The stretches of some regions: (number of the region, stretch, core, whole).
+    Stretches are counted in windows back from the anchor, so they meet across
+    regions. ``whole`` is 0 where the region ends inside the stretch."""
+    sums, starts, sizes = joined_bytes(pieces)
+    low = np.maximum(anchored - (sizes - length), 0) // step
+    count = anchored // step - low + 1
+    region = np.repeat(np.arange(len(pieces)), count)
+    stretch = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + low[region]
+    last = anchored[region] - stretch * step  # the last window, from the region's start
+    first = last - step + 1
+    core = hashes_of(sums, starts[region] + last, starts[region] + first + length)
+    full = (first >= 0) & (last + length <= sizes[region])
+    whole = np.zeros(len(region), U)
+    at = starts[region[full]]
+    whole[full] = hashes_of(sums, at + first[full], at + last[full] + length)
+    return region, stretch, core.view(np.int64), whole.view(np.int64)
+
+
+def windows_of(anchored: np.ndarray, stretch: np.ndarray, pieces: list[bytes], length: int, step: int) -> tuple[np.ndarray, ...]:
+    """The windows of one stretch per region: (number of the region, window, hash)."""
+    sums, starts, sizes = joined_bytes(pieces)
+    last = anchored - stretch * step
+    first, last = np.maximum(last - step + 1, 0), np.minimum(last, sizes - length)
+    count = last - first + 1
+    region = np.repeat(np.arange(len(pieces)), count)
+    window = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + first[region]
+    at = starts[region] + window
+    return region, window, hashes_of(sums, at, at + length).view(np.int64)
+
+
+def repeated_spans(spark: SparkSession, docs: DataFrame, length: int, step: int) -> DataFrame:
     """(text_key, spans): the removed spans (start, stop) of every different text."""
     def find(batches):
         for batch in slices(batches):
             found = regions_of([(t or "").encode() for t in batch.column("text").to_pylist()], length)
-            columns = [pa.array([f[i] for f in found], pa.list_(pa.int64() if i < 2 else pa.int32())) for i in range(4)]
+            columns = [pa.array([f[i] for f in found], pa.list_(pa.int64() if i < 2 else pa.int32())) for i in range(5)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], *columns],
-                                             names=["doc_id", "text_key", "n_bytes", "anchors", "regions", "starts", "stops"])
+                                             names=["doc_id", "text_key", "n_bytes", "anchors", "regions", "starts", "stops", "anchored"])
 
     def cut_out(batches):
         for batch in batches:
             rows = []
             for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist(), strict=True):
                 text = text.encode()
-                rows += [(p["anchor"], p["region"], p["hot"], text[p["start"]:p["stop"] + length]) for p in places]
+                rows += [(p["region"], p["anchored"], text[p["start"]:p["stop"] + length]) for p in places]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64(), pa.int64(), pa.bool_(), pa.binary()], strict=True)],
-                names=["anchor", "region", "hot", "bytes"])
+                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64(), pa.int32(), pa.binary()], strict=True)],
+                names=["region", "anchored", "bytes"])
 
-    def merge(batches):
-        held, size, last = {}, 0, None
+    def numbers(batch, name):
+        return batch.column(name).to_numpy(zero_copy_only=False).astype(np.int64)
 
-        def flush():
-            rows = [(r, a, b) for (_, r), w in zip(held, repeated_windows(list(held.values()), length), strict=True)
-                    for a, b in runs_of(w)]
-            held.clear()
-            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(
-                [pa.int64(), pa.int32(), pa.int32()])], names=["region", "first", "last"])
-
-        for batch in batches:
-            for anchor, region, data in zip(*(batch.column(c).to_pylist() for c in ("anchor", "region", "bytes")), strict=True):
-                if size > MERGE_BYTES and anchor != last:
-                    yield flush()
-                    size = 0
-                held[anchor, region] = data
-                size, last = size + len(data), anchor
-        if held:
-            yield flush()
+    def stretches(batches):
+        for batch in slices(batches, "bytes"):
+            region, *found = stretches_of(numbers(batch, "anchored"), batch.column("bytes").to_pylist(), length, step)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (numbers(batch, "region")[region], *found)],
+                                             names=["region", "stretch", "core", "whole"])
 
     def windows(batches):
-        for batch in batches:
-            for region, data in zip(batch.column("region").to_pylist(), batch.column("bytes").to_pylist(), strict=True):
-                at = np.arange(len(data) - length + 1)
-                hashes = hashes_of(sums_of(np.frombuffer(data, np.uint8)), at, at + length).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), region)), pa.array(at.astype(np.int32)), pa.array(hashes)],
-                                                 names=["region", "first", "hash"])
+        for batch in slices(batches, "bytes"):
+            region, *found = windows_of(numbers(batch, "anchored"), numbers(batch, "stretch"), batch.column("bytes").to_pylist(), length, step)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (numbers(batch, "region")[region], *found)],
+                                             names=["region", "window", "hash"])
 
     ship_package(spark)
     keyed = docs.select(F.col("doc_id").cast("bigint"), F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_key"),
@@ -166,31 +155,45 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int) -> DataFra
     copied = texts.filter((F.col("copies") > 1) & (F.col("n_bytes") >= length)).select(
         "text_key", F.lit(0).alias("start"), F.col("n_bytes").alias("stop"))
 
-    places = found.select("doc_id", "text_key", F.explode(F.arrays_zip("anchors", "regions", "starts", "stops")).alias("p")).select(
+    places = found.select("doc_id", "text_key", F.explode(F.arrays_zip("anchors", "regions", "starts", "stops", "anchored")).alias("p")).select(
         "doc_id", "text_key", F.col("p.anchors").alias("anchor"), F.col("p.regions").alias("region"),
-        F.col("p.starts").alias("start"), F.col("p.stops").alias("stop"))
+        F.col("p.starts").alias("start"), F.col("p.stops").alias("stop"), F.col("p.anchored").alias("anchored"))
     # Only anchors with two places can hold a repeated window; copies of a text are one place.
     spot = F.xxhash64("text_key", "start")
     met = places.groupBy("anchor").agg(F.min(spot).alias("low"), F.max(spot).alias("high")).filter("low <> high").select("anchor")
     places = stored(spark, places.join(met, "anchor", "left_semi"), "repeats")
     # Where a region is found first and last tells whether it has two places.
-    place = F.struct("text_key", "start", "doc_id", "stop")
+    place = F.struct("text_key", "start", "doc_id", "stop", "anchored")
     regions = places.groupBy("anchor", "region").agg(F.min(place).alias("one"), F.max(place).alias("two")).select(
         "anchor", "region", "one", ((F.col("one.text_key") != F.col("two.text_key")) | (F.col("one.start") != F.col("two.start"))).alias("twice"))
-    regions = stored(spark, regions.join(regions.groupBy("anchor").agg(F.count("*").alias("n")), "anchor"), "repeats")
+    shared = regions.groupBy("anchor").agg(F.min("region").alias("low"), F.max("region").alias("high"))
+    regions = stored(spark, regions.join(shared, "anchor").select("anchor", "region", "one", "twice", (F.col("low") != F.col("high")).alias("met")), "repeats")
 
-    wanted = regions.filter("n > 1").groupBy(F.col("one.doc_id").alias("doc_id"), F.col("one.text_key").alias("text_key")).agg(
-        F.collect_list(F.struct("anchor", "region", (F.col("n") > HOT_ANCHOR).alias("hot"), F.col("one.start").alias("start"),
+    wanted = regions.filter("met").groupBy(F.col("one.doc_id").alias("_doc"), F.col("one.text_key").alias("_key")).agg(
+        F.collect_list(F.struct("region", F.col("one.anchored").alias("anchored"), F.col("one.start").alias("start"),
                                 F.col("one.stop").alias("stop"))).alias("places"))
-    pieces = stored(spark, keyed.select("doc_id", "text_key", "text").join(wanted, ["doc_id", "text_key"])
-                    .select("text", "places").mapInArrow(cut_out, "anchor bigint, region bigint, hot boolean, bytes binary"), "repeats")
-    merged = (pieces.filter("not hot").select("anchor", "region", "bytes").repartition("anchor").sortWithinPartitions("anchor")
-              .mapInArrow(merge, "region bigint, first int, last int"))
-    spread = pieces.filter("hot").select("region", "bytes").mapInArrow(windows, "region bigint, first int, hash bigint")
-    spot = F.struct("region", "first")
-    often = spread.groupBy("hash").agg(F.min(spot).alias("one"), F.max(spot).alias("two")).filter("one <> two").select("hash")
-    spread = spread.join(often, "hash").select("region", "first", F.col("first").alias("last"))
-    partly = merged.union(spread).groupBy("region").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key"))
+    pieces = stored(spark, keyed.select("doc_id", "text_key", "text").join(wanted, same)
+                    .select("text", "places").mapInArrow(cut_out, "region bigint, anchored int, bytes binary"), "repeats")
+
+    # Stretches that are the same as a whole are one from here on.
+    found = stored(spark, pieces.mapInArrow(stretches, "region bigint, stretch bigint, core bigint, whole bigint"), "repeats")
+    alone = F.when(F.col("whole") == 0, F.col("region"))
+    groups = stored(spark, found.groupBy("core", "stretch", "whole", alone.alias("alone")).agg(
+        F.min("region").alias("region"), F.max("region").alias("other")), "repeats")
+    cores = groups.groupBy("core", "stretch").agg(
+        F.min("region").alias("low"), F.max("region").alias("high")).filter("low <> high").select("core", "stretch")
+    copies = groups.filter("region <> other").select("whole", "stretch")
+    inside = found.filter("whole <> 0").join(copies, ["whole", "stretch"]).select("region", "stretch")
+    open_ends = groups.join(cores, ["core", "stretch"]).select("region", "stretch").join(pieces, "region")
+    single = stored(spark, open_ends.select("region", "stretch", "anchored", "bytes").mapInArrow(
+        windows, "region bigint, window bigint, hash bigint"), "repeats")
+    often = single.groupBy("hash").agg(F.min("region").alias("low"), F.max("region").alias("high")).filter("low <> high").select("hash")
+    last = F.col("anchored") - F.col("stretch") * step
+    runs = inside.join(pieces.select("region", "anchored"), "region").select(
+        "region", (last - step + 1).cast("int").alias("first"), last.cast("int").alias("last"))
+    runs = runs.union(single.join(often, "hash").select("region", F.col("window").cast("int"), F.col("window").cast("int")))
+    partly = runs.groupBy("region").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
     whole = F.array(F.struct(F.lit(0).alias("first"), (F.col("one.stop") - F.col("one.start")).alias("last")))
     known = stored(spark, regions.join(partly, "region", "left")
@@ -203,17 +206,18 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int) -> DataFra
     return spans.union(copied).groupBy("text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
-def without_repeats(spark: SparkSession, docs: DataFrame, length: int = 200) -> DataFrame:
+def without_repeats(spark: SparkSession, docs: DataFrame, length: int = 200, step: int = STRETCH) -> DataFrame:
     """The documents with ``kept`` (the bytes left of ``text``), ``n_bytes``,
     ``n_removed`` and ``n_spans``. Every byte in a string of ``length`` bytes
     that also starts anywhere else goes, judged on the input as it stands.
-    ``length`` must divide by four. A null text is empty."""
+    ``step`` windows, at most ``length`` - 31, are compared at once where they can
+    be; it doesn't change the result. A null text is empty, rows without ``doc_id`` count like others."""
     names = docs.columns
 
     def cut(batches):
         for batch in batches:
             kept, removed, count = [], [], []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
+            for text, spans in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist(), strict=True):
                 text, parts, at, n = (text or "").encode(), [], 0, 0
                 for span in sorted(spans or [], key=lambda s: s["start"]):
                     if span["start"] > at or not n:
@@ -226,8 +230,9 @@ def without_repeats(spark: SparkSession, docs: DataFrame, length: int = 200) ->
             yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),
                                               pa.array(count, pa.int64())], names=[*names, "kept", "n_removed", "n_spans"])
 
-    keyed = docs.withColumn("text_key", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
-    joined = keyed.join(repeated_spans(spark, docs, length), "text_key", "left").select(*names, "spans")
+    keyed = docs.withColumn("_text_key", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
+    spans = repeated_spans(spark, docs, length, step).select(F.col("text_key").alias("_text_key"), F.col("spans").alias("_spans"))
+    joined = keyed.join(spans, "_text_key", "left").select(*names, "_spans")
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return joined.mapInArrow(cut, f"{types}, kept binary, n_removed bigint, n_spans bigint").withColumn(
         "n_bytes", F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint"))

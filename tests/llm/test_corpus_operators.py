@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sparkyard.llm import chat_format, language_id, near_dup, secret_scan, suffix_dedup
 from sparkyard.llm.hash_forest import nearest
@@ -115,15 +116,20 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block_nodes):
     assert got == {i: (len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
 
 
-@pytest.mark.parametrize("hot", [1, 500])
-def test_repeated_passages_equal_a_scan_of_all_windows(spark, monkeypatch, hot):
-    monkeypatch.setattr(suffix_dedup, "HOT_ANCHOR", hot)
-    data = [(t or "").encode() for t in texts()]
+@pytest.mark.parametrize("step", [1, 24, 169])
+def test_repeated_passages_equal_a_scan_of_all_windows(spark, step):
+    common = prose(9, 60)
+    rows = [*texts(), *(f"{prose(s, 30 + s)} {common[s % 7:len(common) - s % 11]} {prose(s + 99, 20)}" for s in range(20, 60))]
+    data = [(t or "").encode() for t in rows]
     seen = {}
     for d in data:
         for i in range(len(d) - 199):
             seen[d[i:i + 200]] = seen.get(d[i:i + 200], 0) + 1
-    got = {r.doc_id: r for r in suffix_dedup.without_repeats(spark, documents(spark)).collect()}
+    docs = documents(spark, rows).selectExpr("doc_id", "text", "'x' as text_key", "1 as spans")
+    got = {r.doc_id: r for r in suffix_dedup.without_repeats(spark, docs, step=step).collect()}
+    if step == 24:
+        nameless = suffix_dedup.without_repeats(spark, docs.withColumn("doc_id", F.lit(None).cast("bigint")))
+        assert sorted(bytes(r.kept) for r in nameless.collect()) == sorted(bytes(r.kept) for r in got.values())
     for n, d in enumerate(data):
         gone = np.zeros(len(d), bool)
         for i in range(len(d) - 199):
