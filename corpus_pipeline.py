@@ -21,9 +21,13 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates. Rows that repeat a
-    doc_id are one document."""
-    kept = near_duplicates(spark, docs).filter("kept").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(*docs.columns)
+    doc_id are one document, with the text that sorts first. Rows without a
+    doc_id can't be grouped and stay."""
+    named = docs.filter("doc_id is not null")
+    kept = near_duplicates(spark, named).filter("kept").select("doc_id").distinct()
+    first = F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit("")))
+    single = named.groupBy("doc_id").agg(first.alias("row")).select("row.*")
+    return single.join(kept, "doc_id", "left_semi").select(*docs.columns).unionByName(docs.filter("doc_id is null"))
 
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

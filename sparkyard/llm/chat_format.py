@@ -23,6 +23,13 @@ ROLE_ESCAPES = (*ESCAPES, (":", "\\c"))
 TRAINED = "assistant"
 
 
+def text_of(value) -> str:
+    """A field's text; null and a missing field are empty."""
+    if not isinstance(value, str | None):
+        raise ValueError(f"a text is expected, not {value!r}")
+    return value or ""
+
+
 @dataclass(frozen=True)
 class Layout:
     """Where the turns of a record are. ``turns`` names a list whose items have
@@ -44,8 +51,9 @@ class Layout:
     def read(self, record: dict) -> list[tuple[str, str]]:
         if self.turns:
             names = dict(self.roles)
-            return [(names.get(t[self.role], t[self.role]) or "", t[self.text] or "") for t in record[self.turns]]
-        return [(role, "\n".join(record[n] for n in names if record[n])) for role, names in self.fields]
+            roles = [text_of(t.get(self.role)) for t in record[self.turns]]
+            return [(names.get(r, r), text_of(t.get(self.text))) for r, t in zip(roles, record[self.turns], strict=True)]
+        return [(role, "\n".join(filter(None, (text_of(record[n]) for n in names)))) for role, names in self.fields]
 
 
 LAYOUTS = (
@@ -107,7 +115,8 @@ def format_chats(records: DataFrame, key: str, record: str = "record",
                  layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """Format JSON records of any known layout. Returns the key, the layout's
     name, the chat and its loss spans in code points, end exclusive. A record
-    that is null, isn't valid JSON or fits no layout stays, with nulls. An
+    that is null, isn't valid JSON, fits no layout or has other values in place of
+    texts stays, with nulls. An
     empty list of turns gives an empty chat."""
     ship_package(records.sparkSession)
     known = {fingerprint(x.paths()): x for x in layouts}

@@ -22,6 +22,7 @@ from sparkyard.session import ship_package
 
 ORDER = 5
 MAX_WORDS = 400_000
+FEW_TEXTS = 20
 UNKNOWN = "und"
 OTHER = re.compile(r"[\W\d_]+")
 U = np.uint64
@@ -177,19 +178,24 @@ def cached(identifier: Identifier) -> WordCache:
 def train(labelled: DataFrame, docs_per_language: int = 500, slack: float = 2.0) -> Identifier:
     """Fit models on ``text`` and ``lang`` of labelled rows. At most about
     ``docs_per_language`` texts of each language are read for the models, and
-    half as many others for the calibration; ``doc_id`` only draws them."""
+    half as many others for the calibration; ``doc_id`` only draws them. The
+    models of a language with fewer than ``FEW_TEXTS`` learn from all of its
+    texts. Without labelled letters, nothing is learned and every text is ``und``."""
     labelled = labelled.filter("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled texts to learn a language from")
+        return Identifier({}, 2)
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, 1.5 * docs_per_language / n))])
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("draw")), F.lit(1_000_000)) / 1e6 / share[F.col("lang")]
     drawn = labelled.select("lang", "text", draw.alias("draw")).filter("draw < 1")
-    words = (drawn.filter("draw < 0.6667")
+    few = [k for k, n in sizes.items() if n < FEW_TEXTS]
+    words = (drawn.filter((F.col("draw") < 0.6667) | F.col("lang").isin(few))
              .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).filter("word <> ''")
              .groupBy("lang", "word").count().toPandas())
     models = {k: CharacterModel(g["word"].tolist(), g["count"].to_numpy(float)) for k, g in words.groupby("lang")}
     identifier = Identifier(models, alphabet=len({c for w in words["word"] for c in w}) + 2)
+    if not models:
+        return identifier
     number = {k: i for i, k in enumerate(identifier.languages)}
     rest = [r for r in measured(drawn.filter("draw >= 0.6667"), identifier, "lang").collect() if r["letters"] and r["lang"] in number]
     if rest:
@@ -223,6 +229,8 @@ def identify(docs: DataFrame, identifier: Identifier) -> DataFrame:
     ``und``, scores 0 and isn't accepted."""
     ship_package(docs.sparkSession)
     docs = docs.drop("lang_pred", "score", "accepted")
+    if not identifier.languages:
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "accepted": F.lit(False)})
     model = docs.sparkSession.sparkContext.broadcast(identifier)
     names = docs.columns
 

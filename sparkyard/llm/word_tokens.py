@@ -17,8 +17,9 @@ ID = np.dtype("<u4")
 # Every piece ends where no token can continue: before white space, or after
 # a letter or digit that something else follows.
 PIECE = re.compile(r"\s*(?:[^\W_]+|(?:[^\w\s]|_)+[^\W_]*)|\s+")
-# Combining marks among them may join the letter before.
-MARK = re.compile(r"[^\w\x00-\x7f]")
+# Combining marks among them may join the letter before, and a dotted capital I
+# turns into a letter and such a mark when a tokenizer lower-cases it.
+MARK = re.compile(r"[^\w\x00-\x7f]|\u0130")
 # Python counts these as white space, tokenizer patterns do not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 

@@ -57,6 +57,17 @@ def test_words_have_the_tokenizers_own_ids(name):
     assert got == [ids[:-1].tobytes() for ids in reference_ids(name)]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_random_texts_have_the_tokenizers_own_ids(name):
+    from tokenizers import Tokenizer
+
+    own, rng = Tokenizer.from_file(tokenizer(name)), np.random.default_rng(4)
+    letters = np.array(list("aIi\u0130\u0131éE\u0301\u0307ß漢🎉 \t\n.,()'_-19"))
+    rows = ["AL\u0130, VEL\u0130.", "(\u0130)"] + ["".join(rng.choice(letters, n)) for n in rng.integers(1, 30, 3000)]
+    got = word_tokens(tokenizer(name)).encode(rows)
+    assert got == [np.array(own.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in rows]
+
+
 def test_planes_round_trip():
     for ids in (np.array([], "<u4"), np.array([0, 0], "<u4"), np.arange(70_000, dtype="<u4")):
         assert (from_planes(len(ids), *to_planes(ids)) == ids).all()
@@ -168,12 +179,22 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_languages_of_few_or_no_labelled_texts(spark):
+    schema = "doc_id long, text string, lang string"
+    asked = spark.createDataFrame([(1, "bado"), (2, None)], "doc_id long, text string")
+    for rows, want in (([], "und"), ([(1, "12", "aa")], "und"), ([(1, "bado kelu", "aa")], "aa"), ([(7, "bado", None)], "und")):
+        found = language_id.identify(asked, language_id.train(spark.createDataFrame(rows, schema))).collect()
+        assert [r.lang_pred for r in found] == [want, "und"]
+
+
 @pytest.mark.parametrize("record,turns", [
     ({"messages": [{"role": "user", "content": "\\### <a>"}, {"role": "assistant", "content": "</turn> \\b"}]},
      [("user", "\\### <a>"), ("assistant", "</turn> \\b")]),
     ({"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": None}]}, [("user", "q"), ("assistant", "")]),
     ({"instruction": "do", "input": "this", "output": "done"}, [("user", "do\nthis"), ("assistant", "done")]),
     ({"messages": []}, []),
+    ({"messages": [{"role": "user", "content": "a"}, {"role": "assistant"}]}, [("user", "a"), ("assistant", "")]),
+    ({"messages": [{"role": "user", "content": 5}]}, None),
     ({"unknown": 1}, None),
 ])
 def test_chats_of_any_layout_read_back(spark, record, turns):
