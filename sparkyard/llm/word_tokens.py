@@ -2,7 +2,9 @@
 
 Tokenizers that split text into words before merging give a word the same ids
 wherever it stands. Each distinct word is therefore encoded once per Python
-worker, and a text's ids are its words' ids in order."""
+worker, and a text's ids are its words' ids in order. Words of letters alone go
+straight to the file's merge model, as normalising and splitting them again
+takes longer than merging."""
 
 from __future__ import annotations
 
@@ -22,6 +24,8 @@ PIECE = re.compile(r"\s*(?:[^\W_]+|(?:[^\w\s]|_)+[^\W_]*)|\s+")
 MARK = re.compile(r"[^\w\x00-\x7f]|\u0130")
 # Python counts these as white space, tokenizer patterns do not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
+# Latin, Greek and Cyrillic letters stand for themselves: none joins its neighbour.
+LETTERS = [c for c in map(chr, [*range(0x300), *range(0x370, 0x530)]) if c.isalpha()]
 
 
 def pieces_of(word: str) -> list[str]:
@@ -40,11 +44,41 @@ class WordTokens:
         self.keeps_space = self._whole(" a") != self._whole("a")
         self.words: dict[str, bytes | None] = {}
         self.pieces: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.symbols = {ord(c): s for c in LETTERS if (s := self._symbols(c))}
+        letters = "".join(map(chr, self.symbols))
+        if self._symbols(letters) != letters.translate(self.symbols):  # runs of letters are split
+            letters = ""
+        space = self._symbols(" " + letters) or ""
+        if letters and space.endswith(letters.translate(self.symbols)):
+            self.symbols[ord(" ")] = space[:-len(letters.translate(self.symbols))]
+        self.plain = re.compile(f" ?[{letters}]+" if letters else r"(?!)")
+
+    def _symbols(self, text: str) -> str | None:
+        """What the merge model gets for a text; None if that is several words."""
+        rules = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = rules[0].normalize_str(text) if rules[0] else text
+        words = rules[1].pre_tokenize_str(text) if rules[1] else [(text, None)]
+        return words[0][0] if len(words) == 1 else None
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()
 
     def _learn_pieces(self, pieces: list[str]) -> None:
+        others, plain, ids, ends = [], [], [], [0]
+        for piece in pieces:
+            if not self.plain.fullmatch(piece):
+                others.append(piece)
+                continue
+            plain.append(piece)
+            ids += [t.id for t in self.model.tokenize(piece.translate(self.symbols))]
+            ends.append(len(ids))
+        data = np.array(ids, ID).tobytes()
+        for piece, start, end in zip(plain, ends, ends[1:]):
+            self.pieces[piece] = data[4 * start:4 * end]
+        self._learn_others(others)
+
+    def _learn_others(self, pieces: list[str]) -> None:
         """Encode pieces together, kept apart by a special token."""
         if not self.special:
             self.pieces.update((p, self._whole(p)) for p in pieces)
