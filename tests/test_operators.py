@@ -206,3 +206,22 @@ def test_sessions_run_across_minutes_and_keep_ties_together(spark):
         "car_id", f"unix_seconds(session_start) - {int(start.timestamp())} a",
         f"unix_seconds(session_end) - {int(start.timestamp())} b", "events").collect()}
     assert got == {("a", 0, 75, 7), ("a", 91, 91, 2), ("a", 200, 200, 1), ("b", 59, 60, 2), ("b", 76, 76, 1), ("c", 5, 5, 1)}
+
+
+def test_combiner_merges_a_key_that_every_task_holds(spark):
+    import pandas as pd
+    from sparkyard.operators.aggregates import aggregate_with_combiner
+
+    def folded(**sums):
+        return lambda pdf: pdf.groupby("k", dropna=False).agg(**sums).reset_index()
+
+    rows = spark.range(0, 5000, 1, 40).selectExpr("if(id % 3 = 0, null, if(id % 3 = 1, 'hot', string(id))) k", "id v")
+    got = aggregate_with_combiner(
+        rows, ["k"], folded(n=("v", "count"), total=("v", "sum")), folded(n=("n", "sum"), total=("total", "sum")),
+        lambda pdf: pd.DataFrame({"k": pdf["k"], "n": pdf["n"], "mean": pdf["total"] / pdf["n"]}),
+        "k string, n bigint, total bigint", "k string, n bigint, mean double")
+    found = {r.k: (r.n, r.mean) for r in got.collect()}
+    values = {}
+    for i in range(5000):
+        values.setdefault([None, "hot", str(i)][i % 3], []).append(i)
+    assert found == {k: (len(v), sum(v) / len(v)) for k, v in values.items()}
