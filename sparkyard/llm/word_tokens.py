@@ -106,7 +106,8 @@ class WordTokens:
             if self.keeps_space and (not word or word[-1].isspace()):
                 self.words[word] = None  # white space may join with what follows
             else:
-                split[word] = pieces_of(lead + word)
+                piece = lead + word
+                split[word] = [piece] if self.plain.fullmatch(piece) else pieces_of(piece)
         self._learn_pieces(list({p for ps in split.values() for p in ps if p not in self.pieces}))
         for word, ps in split.items():
             self.words[word] = b"".join([self.pieces[p] for p in ps])
