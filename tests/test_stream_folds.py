@@ -4,7 +4,9 @@ must return what their batch forms return over the whole tables."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,3 +126,26 @@ def test_predicates_that_arrive_later_take_over(spark, tiny_dir):
         got = ride_streams.dynamic_ride_filter_stream(spark, target, base, control_dir=controls)
     ok, message = same_rows(rows_of_spark(got), rows_of_spark(taxi.dynamic_ride_filter(spark, tiny_dir, known)))
     assert ok, message
+
+
+def test_closer_ends_are_found_before_requests_and_ends_are_shuffled(spark):
+    """Made-up requests and ends, all within one lifetime: few pairs are left to
+    compare in time order, and the result equals a walk over all ends."""
+    rnd, start = random.Random(5), dt.datetime(2024, 3, 4, 12, tzinfo=dt.timezone.utc)
+    ends = [(i, i % 7, start + dt.timedelta(seconds=rnd.randrange(1200)), rnd.uniform(-74, -73.8), rnd.uniform(40.6, 40.9)) for i in range(3000)]
+    ends += [(3000 + i, *e[1:]) for i, e in enumerate(ends[:500])]
+    requests = [(q, rnd.uniform(-74, -73.8), rnd.uniform(40.6, 40.9), start + dt.timedelta(seconds=rnd.randrange(400))) for q in range(40)]
+    found = nearest.nearest_taxi_updates_of(
+        spark.createDataFrame(ends, "ride_id long, taxi_id long, end_time timestamp, end_lon double, end_lat double"),
+        spark.createDataFrame(requests, ride_streams.REQUEST))
+    want = set()
+    for q, lon, lat, since in requests:
+        best = math.inf
+        for ride, _, at, x, y in sorted(ends, key=lambda e: (e[2], e[0])):
+            away = math.hypot(lat - y, (lon - x) * math.cos(math.radians(y)))
+            if since <= at < since + dt.timedelta(minutes=15) and away < best * (1 - 1e-12):
+                best = away
+                want.add((q, ride))
+    assert {(r.query_id, r.ride_id) for r in found.collect()} == want
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "Join" not in plan
