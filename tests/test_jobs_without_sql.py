@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import Window, functions as F
 
 from compare import duck, rows_of_spark
+from sparkyard.functions import geo
 from sparkyard.operators import linalg, ordering
 from sparkyard.plans import bikeshare, taxi
 from sparkyard.plans.taxi_sql import RIDE_CTES, ALL_IN_BOX, Q, gx, gy
@@ -129,6 +130,16 @@ def test_route_cells_of_made_up_segments():
     assert _crossed_cells(0, 0, 1, 2) == {(0, 0), (0, 1), (1, 1), (1, 2)}
 
 
+def test_route_cells_are_computed_row_by_row_in_generated_code(spark, tiny_dir):
+    """Made-up segments, each against exact geometry; higher-order functions
+    over arrays of cells would be interpreted."""
+    segments = [(0, 3, 3, 3, 3), (1, 0, 0, 2, 2), (2, 5, 9, 5, 2), (3, 249, 0, 0, 399), (4, 7, 1, 2, 30), (5, 4, 8, 90, 8)]
+    rows = spark.createDataFrame(segments, "id int, a int, b int, c int, d int")
+    got = [tuple(r) for r in geo.with_route_cells(rows, *map(F.col, "abcd")).select("id", "x", "y").collect()]
+    assert sorted(got) == sorted((i, *cell) for i, *ends in segments for cell in _crossed_cells(*ends))
+    assert "lambda" not in taxi.ride_route_cells(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
+
+
 # ---------------------------------------------------------------- approximate distinct
 
 @pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
