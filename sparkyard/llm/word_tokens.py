@@ -13,6 +13,8 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 MAX_WORDS = 500_000
 ID = np.dtype("<u4")
@@ -32,6 +34,30 @@ def pieces_of(word: str) -> list[str]:
     return [word] if MARK.search(word) else PIECE.findall(word)
 
 
+class SplitTexts:
+    """Texts split at every space, with each distinct word named once."""
+
+    def __init__(self, texts: list[str]):
+        words = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        coded = words.values.dictionary_encode()
+        self.starts, self.places = words.offsets.to_numpy(), coded.indices
+        self.words: list[str] = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+
+    def joined(self, ids: list[bytes | None], skip: int = 0) -> list[bytes | None]:
+        """The ids of each text from those of the distinct words, without its
+        first ``skip`` words; None if one of the others has none."""
+        found = pa.array(ids, pa.large_binary()).take(self.places)
+        ends = np.frombuffer(found.buffers()[1], np.int64)
+        data = memoryview(found.buffers()[2] or b"")
+        first, last = self.starts[:-1] + skip, self.starts[1:]
+        out = [bytes(data[a:b]) for a, b in zip(ends[first].tolist(), ends[last].tolist(), strict=True)]
+        if found.null_count:
+            missing = np.cumsum(np.r_[0, found.is_null().to_numpy(zero_copy_only=False)])
+            for i in np.flatnonzero(missing[last] > missing[first]).tolist():
+                out[i] = None
+        return out
+
+
 class WordTokens:
     """Ids of texts as little-endian unsigned 32-bit integers."""
 
@@ -65,17 +91,15 @@ class WordTokens:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()
 
     def _learn_pieces(self, pieces: list[str]) -> None:
-        others, plain, ids, ends = [], [], [], [0]
+        plain, others = [], []
         for piece in pieces:
-            if not self.plain.fullmatch(piece):
-                others.append(piece)
-                continue
-            plain.append(piece)
-            ids += [t.id for t in self.model.tokenize(piece.translate(self.symbols))]
-            ends.append(len(ids))
+            (plain if self.plain.fullmatch(piece) else others).append(piece)
+        ids, ends, merge = [], [0], self.model.tokenize
+        for symbols in "\n".join(plain).translate(self.symbols).split("\n") if plain else ():
+            ids += [t.id for t in merge(symbols)]
+            ends.append(4 * len(ids))
         data = np.array(ids, ID).tobytes()
-        for piece, start, end in zip(plain, ends, ends[1:]):
-            self.pieces[piece] = data[4 * start:4 * end]
+        self.pieces.update(zip(plain, [data[a:b] for a, b in zip(ends, ends[1:])], strict=True))
         self._learn_others(others)
 
     def _learn_others(self, pieces: list[str]) -> None:
@@ -94,50 +118,46 @@ class WordTokens:
                 self.pieces[piece] = data[4 * start:4 * end]
                 start = end + 1
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         new = [w for w in words if w not in self.words]
         if len(self.words) + len(new) > MAX_WORDS:
             self.words.clear()
             self.pieces.clear()
             new = words
-        lead = " " if self.keeps_space else ""
-        split = {}
+        # Pieces of all words in one list: many small ones would keep the garbage collector busy.
+        split, pieces, ends = [], [], [0]
         for word in new:
-            if self.keeps_space and (not word or word[-1].isspace()):
+            if not self.keeps_space:
+                for part in [word] if word.isalpha() else word.split():
+                    pieces += [part] if part.isalpha() and part.isascii() else pieces_of(part)
+            elif not word or word[-1].isspace():
                 self.words[word] = None  # white space may join with what follows
+                continue
+            elif word.isalpha() and word.isascii():
+                pieces.append(" " + word)
             else:
-                piece = lead + word
-                split[word] = [piece] if self.plain.fullmatch(piece) else pieces_of(piece)
-        self._learn_pieces(list({p for ps in split.values() for p in ps if p not in self.pieces}))
-        for word, ps in split.items():
-            self.words[word] = b"".join([self.pieces[p] for p in ps])
+                pieces += pieces_of(" " + word)
+            split.append(word)
+            ends.append(len(pieces))
+        self._learn_pieces([p for p in set(pieces) if p not in self.pieces])
+        found = [self.pieces[p] for p in pieces]
+        for word, a, b in zip(split, ends, ends[1:]):
+            self.words[word] = found[a] if b - a == 1 else b"".join(found[a:b])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The tokenizer's own ids of each text, without added special tokens.
         A null text is empty."""
-        split = []
-        for text in texts:
-            text = text or ""
-            if any(c in text for c in SEPARATORS) or any(s in text for s in self.special):
-                split.append(None)
-            else:
-                split.append(text.split(" ") if self.keeps_space else text.split())
-        heads = [b""] * len(texts)
-        if self.keeps_space:
-            for i, words in enumerate(split):
-                if words is None:
-                    continue
-                if words[0][-1:].isspace():
-                    split[i] = None
-                else:
-                    heads[i] = self._head(words.pop(0))
-        self._learn({w for words in split if words for w in words})
-        out = []
-        for text, head, words in zip(texts, heads, split, strict=True):
-            try:
-                out.append(head + b"".join([self.words[w] for w in words]))
-            except TypeError:  # the text, or one of its words, has to be encoded as it stands
-                out.append(self._whole(text or ""))
+        texts = [t or "" for t in texts]
+        whole = {i for i, t in enumerate(texts) if any(c in t for c in SEPARATORS) or any(s in t for s in self.special)}
+        split = SplitTexts(["" if i in whole else t for i, t in enumerate(texts)])
+        self._learn(split.words)
+        out = split.joined([self.words[w] for w in split.words], int(self.keeps_space))
+        for i, text in enumerate(texts):
+            head = text.partition(" ")[0] if self.keeps_space else ""
+            if i in whole or out[i] is None or head[-1:].isspace():
+                out[i] = self._whole(text)  # the text, or one of its words, has to be encoded as it stands
+            elif head:
+                out[i] = self._head(head) + out[i]
         return out
 
     def _head(self, word: str) -> bytes:

@@ -1,5 +1,6 @@
 """The corpus operators against brute force on small rows made up for the tests."""
 
+import gc
 import hashlib
 import json
 import os
@@ -16,7 +17,7 @@ from sparkyard.llm.metric_search import exact_top_k
 from sparkyard.llm.packing import pack_documents
 from sparkyard.llm.piece_encoding import piece_model
 from sparkyard.llm.token_files import from_planes, to_planes, token_digests, write_token_files
-from sparkyard.llm.word_tokens import word_tokens
+from sparkyard.llm.word_tokens import WordTokens, word_tokens
 from sparkyard.session import shared_dir
 
 WORDS = [f"{a}{b}{c}" for a in ("ka", "lo", "mi", "ru") for b in ("ten", "sal", "vor") for c in ("", "do", "rim")]
@@ -68,6 +69,16 @@ def test_random_texts_have_the_tokenizers_own_ids(name):
     assert got == [np.array(own.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in rows]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_leave_the_garbage_collector_little_to_do(name):
+    encoder, text = WordTokens(tokenizer(name)), " ".join(a + b + c for a in WORDS for b in WORDS for c in WORDS[:30])
+    runs = lambda: sum(s["collections"] for s in gc.get_stats())
+    gc.collect()
+    before = runs()
+    encoder.encode([text])
+    assert runs() - before <= 5
+
+
 def test_planes_round_trip():
     for ids in (np.array([], "<u4"), np.array([0, 0], "<u4"), np.arange(70_000, dtype="<u4")):
         assert (from_planes(len(ids), *to_planes(ids)) == ids).all()
