@@ -5,7 +5,9 @@ hashes of all substrings that end there probe the sorted keys of the pieces.
 For a merge-trained model a piece may follow another only if merging would
 never have joined characters across their border; exactly one chain of such
 pieces reaches each character, so the best piece that may stand there is kept
-as its backpointer, and the result is that of the model's own merges."""
+as its backpointer, and the result is that of the model's own merges. Words are
+first cut where no piece holds both neighbours, so that "end." and "end," share
+the work on "end"."""
 
 from __future__ import annotations
 
@@ -18,11 +20,13 @@ from pyspark.sql import DataFrame
 
 from sparkyard.llm.common import slices
 from sparkyard.llm.near_dup import BASE, UNBASE, U, mixed, powers
+from sparkyard.llm.word_tokens import SplitTexts
 from sparkyard.session import ship_package
 
 SPACE = "▁"
 MAX_WORDS = 400_000
-LONG_WORD = 24
+GROUP_CHARS = 100_000
+SEEN_BITS = U(20)
 NEVER = np.int64(1) << 40
 RUN = re.compile(f"{SPACE}+[^{SPACE}]*")
 
@@ -49,6 +53,9 @@ class PieceModel:
         hashes = np.array([self.hash_of(names[i]) for i in plain], U)
         order = np.argsort(hashes)
         self.keys, self.key_ids = hashes[order], np.array(plain)[order]
+        # The first bits of all keys rule out most substrings without a search.
+        self.seen = np.zeros(1 << int(SEEN_BITS), bool)
+        self.seen[self.keys >> (U(64) - SEEN_BITS)] = True
 
         # When merging makes a piece: characters are there from the start.
         # One number past the pieces stands for a character without a piece.
@@ -78,12 +85,13 @@ class PieceModel:
         inner = {ord(a) << 32 | ord(b) for n in ids for a, b in zip(n, n[1:])}
         self.inner = np.sort(np.array(list(inner), np.int64))
         self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
         self.asked, self.answers = np.full(1 << 22, -1), np.zeros(1 << 22, bool)
 
     @staticmethod
     def hash_of(piece: str) -> int:
         codes = np.array(list(map(ord, piece)), U)
-        return int(mixed((mixed(codes + U(1)) * powers(BASE, len(codes))).sum(dtype=U, keepdims=True))[0])
+        return int((mixed(codes + U(1)) * powers(BASE, len(codes))).sum(dtype=U))
 
     def may_follow(self, a: np.ndarray, b: np.ndarray, most: np.ndarray | None = None) -> np.ndarray:
         """Whether merging leaves piece ``b`` beside ``a``. The pieces at the
@@ -121,65 +129,85 @@ class PieceModel:
     def best_pieces(self, words: list[str]) -> list[bytes]:
         """Ids of words of one length."""
         n, m = len(words), len(words[0])
-        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(n, m)
-        sums = np.zeros((n, m + 1), U)
-        np.cumsum(mixed(codes + U(1)) * powers(BASE, m), axis=1, dtype=U, out=sums[:, 1:])
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(n, m).T
+        sums = np.zeros((m + 1, n), U)
+        np.cumsum(mixed(codes + U(1)) * powers(BASE, m)[:, None], axis=0, dtype=U, out=sums[1:])
         back = powers(UNBASE, m + 1)
-        last, length = np.full((n, m + 1), -1), np.zeros((n, m + 1), int)
+        last, length = np.full((m + 1, n), -1), np.zeros((m + 1, n), int)
         for end in range(1, m + 1):
             for size in range(1, min(end, self.longest) + 1):
                 start = end - size
-                key = mixed((sums[:, end] - sums[:, start]) * back[start])
+                key = (sums[end] - sums[start]) * back[start]
+                rows = np.arange(n) if size == 1 else np.flatnonzero(self.seen[key >> (U(64) - SEEN_BITS)])
+                if not len(rows):
+                    continue
+                key = key[rows]
                 at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
                 found = self.keys[at] == key
                 piece = np.where(found, self.key_ids[at], self.size)
-                rows = np.flatnonzero(found if size > 1 else np.ones(n, bool))
+                fits = found if size > 1 else np.ones(n, bool)
                 if start:
-                    rows = rows[last[rows, start] >= 0]
-                    rows = rows[self.known_to_follow(last[rows, start], piece[rows])]
-                last[rows, end], length[rows, end] = piece[rows], size
-        out = []
-        for word, pieces, sizes in zip(words, last.tolist(), length.tolist(), strict=True):
-            ids, end = [], m
-            while end:
-                if pieces[end] == self.size:
-                    ids += [self.byte_ids[b] for b in reversed(word[end - 1].encode())]
-                else:
-                    ids.append(pieces[end])
-                end -= sizes[end]
-            out.append(np.array(ids[::-1], "<i4").tobytes())
+                    before = last[start, rows]
+                    fits = np.flatnonzero(fits & (before >= 0))
+                    fits = fits[self.known_to_follow(before[fits], piece[fits])]
+                last[end, rows[fits]], length[end, rows[fits]] = piece[fits], size
+        # Walk all words back from their ends.
+        used, at = np.zeros((m + 1, n), bool), np.full(n, m)
+        for end in range(m, 0, -1):
+            used[end] = at == end
+            at -= np.where(used[end], length[end], 0)
+        ids = last.T[used.T]
+        data, ends = ids.astype("<i4").tobytes(), [0, *(4 * np.cumsum(used.sum(0))).tolist()]
+        out = [data[a:b] for a, b in zip(ends, ends[1:])]
+        for i in np.flatnonzero((used & (last == self.size)).any(0)).tolist():  # characters without a piece
+            out[i] = np.array([x for end in np.flatnonzero(used[:, i]).tolist() for x in (
+                [last[end, i]] if last[end, i] < self.size else [self.byte_ids[b] for b in words[i][end - 1].encode()])], "<i4").tobytes()
         return out
 
-    def parts_of(self, word: str) -> list[str]:
-        """A long word cut where no piece holds both neighbours."""
-        codes = np.frombuffer(word.encode("utf-32-le"), np.uint32).astype(np.int64)
-        pair = codes[:-1] << 32 | codes[1:]
-        at = np.minimum(np.searchsorted(self.inner, pair), len(self.inner) - 1)
-        cuts = [0, *(np.flatnonzero(self.inner[at] != pair) + 1).tolist(), len(word)]
-        return [word[a:b] for a, b in zip(cuts, cuts[1:])]
-
     def learn(self, words: list[str]) -> None:
+        """Cut words where no piece holds both neighbours, and encode new parts."""
         if len(self.words) + len(words) > MAX_WORDS:
             self.words.clear()
-        parts = {w: self.parts_of(w) if len(w) > LONG_WORD else [w] for w in words}
+            self.parts.clear()
+        text = "".join(words)
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+        pair = codes[:-1] << 32 | codes[1:]
+        at = np.minimum(np.searchsorted(self.inner, pair), len(self.inner) - 1)
+        ends = np.cumsum([len(w) for w in words])
+        cut = np.r_[self.inner[at] != pair, True]
+        cut[ends - 1] = True
+        cuts = [0, *(np.flatnonzero(cut) + 1).tolist()]
+        parts = [text[a:b] for a, b in zip(cuts, cuts[1:])]
         by_length: dict[int, list[str]] = {}
-        for part in {p for ps in parts.values() for p in ps}:
-            by_length.setdefault(len(part), []).append(part)
-        known = {}
-        for group in by_length.values():
-            for i in range(0, len(group), 8192):
-                known.update(zip(group[i:i + 8192], self.best_pieces(group[i:i + 8192]), strict=True))
-        self.words.update((w, b"".join([known[p] for p in ps])) for w, ps in parts.items())
+        for part in set(parts):
+            if part not in self.parts:
+                by_length.setdefault(len(part), []).append(part)
+        for size, group in by_length.items():
+            step = max(1, GROUP_CHARS // size)
+            for i in range(0, len(group), step):
+                self.parts.update(zip(group[i:i + step], self.best_pieces(group[i:i + step]), strict=True))
+        found, start = [self.parts[p] for p in parts], 0
+        for word, end in zip(words, np.cumsum(cut)[ends - 1].tolist(), strict=True):
+            self.words[word] = found[start] if end - start == 1 else b"".join(found[start:end])
+            start = end
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers; null is empty."""
-        marked = [SPACE + t.replace(" ", SPACE) if t else "" for t in texts]
-        split = [RUN.findall(t) if SPACE * 2 in t else [SPACE + w for w in t.split(SPACE)[1:]] for t in marked]
-        if new := [w for w in {w for words in split for w in words} if w not in self.words]:
-            if len(self.words) + len(new) > MAX_WORDS:
-                new = list({w for words in split for w in words})
-            self.learn(new)
-        return [b"".join([self.words[w] for w in words]) for words in split]
+        texts = [t or "" for t in texts]
+        # Runs of spaces belong to the word that follows.
+        odd = {i: RUN.findall(SPACE + t.replace(" ", SPACE)) for i, t in enumerate(texts) if "  " in t or t[:1] == " " or SPACE in t}
+        split = SplitTexts(["" if i in odd else t for i, t in enumerate(texts)])
+        words = [SPACE + w for w in split.words]
+        every = {*words, *(w for ws in odd.values() for w in ws)}
+        if new := [w for w in every if w not in self.words]:
+            self.learn(new if len(self.words) + len(new) <= MAX_WORDS else list(every))
+        out = split.joined([self.words[w] for w in words])
+        for i, text in enumerate(texts):
+            if i in odd:
+                out[i] = b"".join([self.words[w] for w in odd[i]])
+            elif not text:
+                out[i] = b""
+        return out
 
     def decode(self, ids: list[int]) -> str:
         return b"".join([self.surfaces[i] for i in ids])[1:].decode(errors="replace")

@@ -15,7 +15,7 @@ from sparkyard.llm import chat_format, language_id, near_dup, secret_scan, suffi
 from sparkyard.llm.hash_forest import nearest
 from sparkyard.llm.metric_search import exact_top_k
 from sparkyard.llm.packing import pack_documents
-from sparkyard.llm.piece_encoding import piece_model
+from sparkyard.llm.piece_encoding import PieceModel, piece_model
 from sparkyard.llm.token_files import from_planes, to_planes, token_digests, write_token_files
 from sparkyard.llm.word_tokens import WordTokens, word_tokens
 from sparkyard.session import shared_dir
@@ -122,6 +122,24 @@ def test_pieces_equal_the_models_own_merges():
         assert ids == own.encode(text) and model.decode(ids) == text
 
 
+def test_random_texts_have_the_piece_models_own_ids():
+    from sentencepiece import SentencePieceProcessor
+
+    path, rng = tokenizer("piece_bpe_32k.model"), np.random.default_rng(5)
+    own, letters = SentencePieceProcessor(model_file=path), np.array(list("aeinorst.,'(  -1é漢🎉▁"))
+    rows = ["".join(rng.choice(letters, n)) for n in rng.integers(1, 40, 3000)]
+    got = piece_model(path).encode(rows)
+    assert got == [np.array(own.encode(t), "<i4").tobytes() for t in rows]
+
+
+def test_words_share_the_merges_of_their_common_part(monkeypatch):
+    model, asked = PieceModel(tokenizer("piece_bpe_32k.model")), []
+    best = model.best_pieces
+    monkeypatch.setattr(model, "best_pieces", lambda words: asked.extend(words) or best(words))
+    model.encode(["katenrim; katenrim? katenrim] katenrim"])
+    assert [w for w in asked if "katenrim" in w] == ["▁katenrim"]
+
+
 @pytest.mark.parametrize("block_nodes", [1, 128])
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block_nodes):
     monkeypatch.setattr(near_dup, "BLOCK_NODES", block_nodes)
