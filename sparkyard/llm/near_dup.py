@@ -246,8 +246,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
     nodes = stored(spark, signed.filter("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("one").alias("one"),
         F.first("two").alias("two"), F.first("sketch").alias("sketch")), "near_dup")
-    keys = nodes.select("node", F.explode(F.flatten(F.transform("one", lambda x, i: F.transform(
-        "two", lambda y, j: F.xxhash64(i, x, j, y))))).alias("key"))
+    # Few bands are shared, and only pairs of shared ones can make a shared key.
+    # The value of a band tells its place.
+    single = nodes.select("node", F.posexplode(F.concat("one", "two")).alias("at", "band"))
+    common = single.groupBy("band").count().filter("count > 1").select("band")
+    side = lambda where: F.collect_list(F.when(where, F.col("band")))
+    keys = stored(spark, single.join(common, "band").groupBy("node")
+                  .agg(side(F.col("at") < bands).alias("one"), side(F.col("at") >= bands).alias("two"))
+                  .select("node", F.explode(F.flatten(F.transform("one", lambda x: F.transform(
+                      "two", lambda y: F.xxhash64(x, y))))).alias("key")), "near_dup")
     shared = keys.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("other")).filter("centre <> other")
     tables = stored(spark, keys.join(shared.select("key", "centre"), "key"), "near_dup")
 

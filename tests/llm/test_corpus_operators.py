@@ -8,10 +8,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sparkyard.llm import chat_format, language_id, near_dup, secret_scan, suffix_dedup
+from sparkyard.llm.common import BATCH_BYTES, BATCH_SETTING, stored
 from sparkyard.llm.hash_forest import nearest
 from sparkyard.llm.metric_search import exact_top_k
 from sparkyard.llm.packing import pack_documents
@@ -52,6 +54,18 @@ def reference_ids(name: str) -> list[np.ndarray]:
     return [np.array([*t.encode(x or "", add_special_tokens=False).ids, 1], "<u4") for x in texts()]
 
 
+def test_stored_rows_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["n"])
+
+    before = spark.conf.get(BATCH_SETTING)
+    rows = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    found = [r.n for r in stored(spark, rows.mapInArrow(sizes, "n bigint"), "test_batches").collect()]
+    assert sum(found) > 20_000_000 and max(found) < 1.1 * BATCH_BYTES
+    assert spark.conf.get(BATCH_SETTING) == before
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_words_have_the_tokenizers_own_ids(name):
     got = word_tokens(tokenizer(name)).encode(texts())
