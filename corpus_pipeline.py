@@ -26,8 +26,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     named = docs.filter("doc_id is not null")
     kept = near_duplicates(spark, named).filter("kept").select("doc_id").distinct()
     first = F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit("")))
-    single = named.groupBy("doc_id").agg(first.alias("row")).select("row.*")
-    return single.join(kept, "doc_id", "left_semi").select(*docs.columns).unionByName(docs.filter("doc_id is null"))
+    # Texts are shuffled once: the join leaves them where the grouping needs them.
+    single = named.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(first.alias("row")).select("row.*")
+    return single.unionByName(docs.filter("doc_id is null"))
 
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
