@@ -1,10 +1,12 @@
 """Fast exact encoding with a word-splitting tokenizer file.
 
 Tokenizers that split text into words before merging give a word the same ids
-wherever it stands. Each distinct word is therefore encoded once per Python
-worker, and a text's ids are its words' ids in order. Words of letters alone go
-straight to the file's merge model, as normalising and splitting them again
-takes longer than merging."""
+wherever it stands. Texts are therefore cut where no token can continue, and a
+text's ids are its pieces' ids in order. Cutting and joining is done for all
+texts at once, each distinct piece is encoded once, and a Python worker
+remembers the pieces it has met lately. Pieces of letters alone go straight to
+the file's merge model, as normalising and splitting them again takes longer
+than merging."""
 
 from __future__ import annotations
 
@@ -16,22 +18,53 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_WORDS = 500_000
+MAX_PIECES = 400_000
 ID = np.dtype("<u4")
-# Every piece ends where no token can continue: before white space, or after
-# a letter or digit that something else follows.
-PIECE = re.compile(r"\s*(?:[^\W_]+|(?:[^\w\s]|_)+[^\W_]*)|\s+")
-# Combining marks among them may join the letter before, and a dotted capital I
-# turns into a letter and such a mark when a tokenizer lower-cases it.
-MARK = re.compile(r"[^\w\x00-\x7f]|\u0130")
 # Python counts these as white space, tokenizer patterns do not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 # Latin, Greek and Cyrillic letters stand for themselves: none joins its neighbour.
 LETTERS = [c for c in map(chr, [*range(0x300), *range(0x370, 0x530)]) if c.isalpha()]
-
-
-def pieces_of(word: str) -> list[str]:
-    return [word] if MARK.search(word) else PIECE.findall(word)
+BLANK, WORD, SIGN, MARK, WIDE_BLANK = range(5)
+
+
+def kind_of(c: str) -> int:
+    """Combining marks are among MARK, as they may join the letter before, and so
+    is a dotted capital I: it turns into a letter and such a mark in lower case."""
+    if c.isspace():
+        return BLANK if c.isascii() else WIDE_BLANK
+    return WORD if c.isalnum() and c != "\u0130" else SIGN if c.isascii() else MARK
+
+
+# By code point; those past the end count as the last.
+KINDS = np.array([*(kind_of(chr(i)) for i in range(0x10000)), MARK], np.uint8)
+
+
+def cut_words(words: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The pieces of some words, the number of the first piece of each word (and
+    of all pieces), and which words end in white space. Every piece ends where no
+    token can continue: before white space, or after a letter or digit that
+    another sign follows, unless a mark stands nearby."""
+    _, offsets, data = words.buffers()
+    starts = np.frombuffer(offsets, np.int32, len(words) + 1)
+    data = np.frombuffer(data or b"", np.uint8, starts[-1])
+    kinds = KINDS[np.minimum(np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32), len(KINDS) - 1)]
+    place = np.flatnonzero((data & 0xC0) != 0x80)  # of each character
+    first = np.zeros(len(data) + 1, bool)
+    first[starts[:-1]] = True
+    before = np.r_[np.uint8(BLANK), kinds[:-1]][:len(kinds)]
+    cut = first[place] | (kinds == BLANK) & (before != BLANK) & (before != WIDE_BLANK)
+    inner = (kinds == SIGN) & (before == WORD)
+    marks = np.flatnonzero(kinds >= MARK)
+    if len(marks):
+        part = np.cumsum(cut)
+        marked = np.zeros(len(kinds) + 1, bool)
+        marked[part[marks]] = True
+        inner &= ~marked[part]
+    ends = np.r_[place[cut | inner], len(data)].astype(np.int32)
+    pieces = pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(data))
+    last = np.zeros(len(data) + 1, bool)
+    last[np.r_[place[1:], len(data)][:len(kinds)]] = (kinds == BLANK) | (kinds == WIDE_BLANK)
+    return pieces, np.searchsorted(ends[:-1], starts), last[starts[1:]] & (starts[1:] > starts[:-1])
 
 
 class SplitTexts:
@@ -40,10 +73,13 @@ class SplitTexts:
     def __init__(self, texts: list[str]):
         words = pc.split_pattern(pa.array(texts, pa.string()), " ")
         coded = words.values.dictionary_encode()
-        self.starts, self.places = words.offsets.to_numpy(), coded.indices
-        self.words: list[str] = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.starts, self.places, self.distinct = words.offsets.to_numpy(), coded.indices, coded.dictionary
+
+    @property
+    def words(self) -> list[str]:
+        return self.distinct.to_numpy(zero_copy_only=False).tolist()
 
-    def joined(self, ids: list[bytes | None], skip: int = 0) -> list[bytes | None]:
+    def joined(self, ids: pa.Array | list[bytes], skip: int = 0) -> list[bytes | None]:
         """The ids of each text from those of the distinct words, without its
         first ``skip`` words; None if one of the others has none."""
         found = pa.array(ids, pa.large_binary()).take(self.places)
@@ -68,8 +104,8 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.keeps_space = self._whole(" a") != self._whole("a")
-        self.words: dict[str, bytes | None] = {}
         self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.model = self.tokenizer.model
         self.symbols = {ord(c): s for c in LETTERS if (s := self._symbols(c))}
         letters = "".join(map(chr, self.symbols))
@@ -118,53 +154,43 @@ class WordTokens:
                 self.pieces[piece] = data[4 * start:4 * end]
                 start = end + 1
 
-    def _learn(self, words: list[str]) -> None:
-        new = [w for w in words if w not in self.words]
-        if len(self.words) + len(new) > MAX_WORDS:
-            self.words.clear()
-            self.pieces.clear()
-            new = words
-        # Pieces of all words in one list: many small ones would keep the garbage collector busy.
-        split, pieces, ends = [], [], [0]
-        for word in new:
-            if not self.keeps_space:
-                for part in [word] if word.isalpha() else word.split():
-                    pieces += [part] if part.isalpha() and part.isascii() else pieces_of(part)
-            elif not word or word[-1].isspace():
-                self.words[word] = None  # white space may join with what follows
-                continue
-            elif word.isalpha() and word.isascii():
-                pieces.append(" " + word)
-            else:
-                pieces += pieces_of(" " + word)
-            split.append(word)
-            ends.append(len(pieces))
-        self._learn_pieces([p for p in set(pieces) if p not in self.pieces])
-        found = [self.pieces[p] for p in pieces]
-        for word, a, b in zip(split, ends, ends[1:]):
-            self.words[word] = found[a] if b - a == 1 else b"".join(found[a:b])
+    def _ids_of(self, pieces: list[str]) -> list[bytes]:
+        """The ids of distinct pieces. When many are known, those that have not
+        come up since the last such moment are forgotten."""
+        if len(self.pieces) + len(pieces) > MAX_PIECES:
+            self.older, self.pieces = self.pieces, {}
+        new = [p for p in pieces if p not in self.pieces]
+        self.pieces.update((p, self.older[p]) for p in new if p in self.older)
+        self._learn_pieces([p for p in new if p not in self.older])
+        return [self.pieces[p] for p in pieces]
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word; null where white space at its end may join with
+        what follows."""
+        pieces, first, open_end = cut_words(words)
+        if not self.keeps_space:
+            pieces = pc.ascii_ltrim_whitespace(pieces)
+        coded = pieces.dictionary_encode()
+        ids = pa.array(self._ids_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(coded.indices)
+        _, ends, data = ids.buffers()
+        ends = np.frombuffer(ends, np.int64, len(ids) + 1)[first]
+        known = pa.py_buffer(np.packbits(~open_end, bitorder="little")) if self.keeps_space else None
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [known, pa.py_buffer(ends), data or pa.py_buffer(b"")])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The tokenizer's own ids of each text, without added special tokens.
         A null text is empty."""
         texts = [t or "" for t in texts]
         whole = {i for i, t in enumerate(texts) if any(c in t for c in SEPARATORS) or any(s in t for s in self.special)}
-        split = SplitTexts(["" if i in whole else t for i, t in enumerate(texts)])
-        self._learn(split.words)
-        out = split.joined([self.words[w] for w in split.words], int(self.keeps_space))
-        for i, text in enumerate(texts):
-            head = text.partition(" ")[0] if self.keeps_space else ""
-            if i in whole or out[i] is None or head[-1:].isspace():
-                out[i] = self._whole(text)  # the text, or one of its words, has to be encoded as it stands
-            elif head:
-                out[i] = self._head(head) + out[i]
-        return out
-
-    def _head(self, word: str) -> bytes:
-        pieces = pieces_of(word)
-        if missing := [p for p in dict.fromkeys(pieces) if p not in self.pieces]:
-            self._learn_pieces(missing)
-        return b"".join([self.pieces[p] for p in pieces])
+        rest = ["" if i in whole else t for i, t in enumerate(texts)]
+        split = SplitTexts(rest)
+        # A text's first word has no space before it.
+        heads = [t.partition(" ")[0] if self.keeps_space else "" for t in rest]
+        ids = self._words(pa.concat_arrays([pc.binary_join_element_wise("", split.distinct, " "), pa.array(heads, pa.string())]))
+        out = split.joined(ids[:len(split.distinct)], int(self.keeps_space))
+        # A text, or one of its words, may have to be encoded as it stands.
+        return [self._whole(text) if i in whole or head is None or tail is None else head + tail
+                for i, (text, head, tail) in enumerate(zip(texts, ids[len(split.distinct):].to_pylist(), out, strict=True))]
 
 
 @lru_cache(maxsize=2)

@@ -6,6 +6,7 @@ import json
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +94,22 @@ def test_new_words_leave_the_garbage_collector_little_to_do(name):
     assert runs() - before <= 5
 
 
+def test_words_in_use_are_merged_once(monkeypatch):
+    """However many rare words pass by."""
+    monkeypatch.setattr("sparkyard.llm.word_tokens.MAX_PIECES", 300)
+    encoder, merged = WordTokens(tokenizer("word_bpe_49k.json")), Counter()
+
+    class Model:
+        def tokenize(self, symbols, merge=encoder.model.tokenize):
+            merged[symbols] += 1
+            return merge(symbols)
+
+    encoder.model = Model()
+    for a in "bcdfghjklmnpqrstvwxz":
+        encoder.encode([" ".join([*WORDS, *(w + ending for w in WORDS for ending in ",.;"), *(f"{a}u{w}{a}" for w in WORDS)])])
+    assert len(merged) == 21 * len(WORDS) and set(merged.values()) == {1}
+
+
 def test_planes_round_trip():
     for ids in (np.array([], "<u4"), np.array([0, 0], "<u4"), np.arange(70_000, dtype="<u4")):
         assert (from_planes(len(ids), *to_planes(ids)) == ids).all()
