@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sparkyard.llm.common import slices, stored
+from sparkyard.llm.common import slices, stored, stores_result_only
 from sparkyard.session import ship_package
 
 U = np.uint64
@@ -234,6 +234,7 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
             return names
 
 
+@stores_result_only
 def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80,
                     bands: int = 10, rows: int = 3) -> DataFrame:
     """Per document: its number of shingles, the smallest doc_id that it can be

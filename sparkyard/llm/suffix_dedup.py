@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sparkyard.llm.common import slices, stored
+from sparkyard.llm.common import slices, stored, stores_result_only
 from sparkyard.llm.near_dup import BASE, UNBASE, U, mixed, powers
 from sparkyard.session import ship_package
 
@@ -113,6 +113,7 @@ def windows_of(anchored: np.ndarray, stretch: np.ndarray, pieces: list[bytes], l
     return region, window, hashes_of(sums, at, at + length).view(np.int64)
 
 
+@stores_result_only
 def repeated_spans(spark: SparkSession, docs: DataFrame, length: int, step: int) -> DataFrame:
     """(text_key, spans): the removed spans (start, stop) of every different text."""
     def find(batches):

@@ -14,14 +14,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkyard.llm import chat_format, language_id, near_dup, secret_scan, suffix_dedup
-from sparkyard.llm.common import BATCH_BYTES, BATCH_SETTING, stored
+from sparkyard.llm.common import BATCH_BYTES, BATCH_SETTING, stored, stores_result_only
 from sparkyard.llm.hash_forest import nearest
 from sparkyard.llm.metric_search import exact_top_k
 from sparkyard.llm.packing import pack_documents
 from sparkyard.llm.piece_encoding import PieceModel, piece_model
 from sparkyard.llm.token_files import from_planes, to_planes, token_digests, write_token_files
 from sparkyard.llm.word_tokens import WordTokens, word_tokens
-from sparkyard.session import shared_dir
+from sparkyard.session import checkpoint_root, shared_dir, ship_package
 
 WORDS = [f"{a}{b}{c}" for a in ("ka", "lo", "mi", "ru") for b in ("ten", "sal", "vor") for c in ("", "do", "rim")]
 ODD = [None, "", " ", "one", "two words", "  a  b ", "é 日本語 🎉", "a\x1cb <|endoftext|> c", "ú x", "don't 'research"]
@@ -94,6 +94,32 @@ def test_new_words_leave_the_garbage_collector_little_to_do(name):
     assert runs() - before <= 5
 
 
+def stored_folders(spark) -> set[str]:
+    top = checkpoint_root(spark).removeprefix("file:") + "/sparkyard"
+    return {f"{purpose}/{name}" for purpose in os.listdir(top) for name in os.listdir(f"{top}/{purpose}")}
+
+
+@pytest.mark.parametrize("operator", [suffix_dedup.without_repeats, near_dup.near_duplicates])
+def test_only_results_stay_stored(spark, operator):
+    ship_package(spark)
+    before = stored_folders(spark)
+    found = operator(spark, documents(spark))
+    assert len(stored_folders(spark) - before) == 1
+    assert found.count() == len(texts())
+
+
+def test_a_failed_operator_leaves_nothing_stored(spark):
+    @stores_result_only
+    def failing(spark):
+        return stored(spark, spark.range(3), "test_passing").select(F.raise_error(F.lit("made up for the test")))
+
+    kept = stored(spark, spark.range(3), "test_kept")
+    with pytest.raises(Exception, match="made up"):
+        failing(spark)
+    assert not any(f.startswith("test_passing/") for f in stored_folders(spark))
+    assert kept.count() == 3
+
+
 def test_words_in_use_are_merged_once(monkeypatch):
     """However many rare words pass by."""
     monkeypatch.setattr("sparkyard.llm.word_tokens.MAX_PIECES", 300)
